@@ -62,7 +62,7 @@ def dob_is_placeholder(c: Column | str) -> Column:
 def round_to_millis(ts: Column) -> Column:
     """Round a TIMESTAMP_NTZ half up to the millisecond, staying in wall-clock time."""
     micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
-    return F.timestampadd("MICROSECOND", F.lit(500) - F.pmod(micros + 500, F.lit(1000)), ts)
+    return F.timestamp_add("MICROSECOND", F.lit(500) - F.pmod(micros + 500, F.lit(1000)), ts)
 
 
 def to_event_time(c: Column | str) -> Column:
