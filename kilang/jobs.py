@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kilang.plans import addresses, reports, views
+from kilang.plans import addresses, audits, customers, deliveries, reports, stats, vehicles, views
 from kilang.sources.tables import read_table
 
 
@@ -100,3 +101,119 @@ def late_address_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def address_moves(spark: SparkSession, root: str) -> DataFrame:
     return addresses.address_moves(Sources(spark, root).table("address_history"))
+
+
+def sales_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return customers.sales_by_customer_type(src.sales_clean(), src.customers_clean())
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return customers.customer_360(src.customers_clean(), src.addresses_latest(), src.sales_clean(), src.after_sales_clean())
+
+
+def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return customers.customer_duplicate_clusters(src.table("customers_raw"), src.customers_clean())
+
+
+def customers_without_address(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return customers.customers_without_address(src.after_sales_clean(), src.addresses_latest(), src.customers_clean())
+
+
+def fleet_service_load(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return customers.fleet_service_load(src.after_sales_clean(), src.customers_clean())
+
+
+def vehicle_service_history(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return vehicles.vehicle_service_history(src.sales_clean(), src.after_sales_clean())
+
+
+def unsold_serviced_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return vehicles.unsold_serviced_vehicles(src.after_sales_clean(), src.table("sales_raw"))
+
+
+def vehicle_ownership_changes(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return vehicles.vehicle_ownership_changes(src.sales_clean(), src.after_sales_clean())
+
+
+def vehicle_owner_groups(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return vehicles.vehicle_owner_groups(src.sales_clean(), src.after_sales_clean())
+
+
+def service_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return vehicles.service_gap_sessions(Sources(spark, root).after_sales_clean())
+
+
+def sales_service_conversion(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return vehicles.sales_service_conversion(src.sales_clean(), src.after_sales_clean())
+
+
+def distinct_vehicles_monthly_approx(spark: SparkSession, root: str) -> DataFrame:
+    return vehicles.distinct_vehicles_monthly_approx(Sources(spark, root).after_sales_clean())
+
+
+def price_quantiles_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return stats.price_quantiles_by_model(Sources(spark, root).sales_clean())
+
+
+# Seed of the monthly audit sample; changing it draws a different sample.
+AUDIT_SAMPLE_SEED = 20260101
+AUDIT_SAMPLE_FRACTION = 0.01
+
+
+def sales_sample_audit(spark: SparkSession, root: str) -> DataFrame:
+    return stats.bernoulli_sample(Sources(spark, root).sales_clean(), AUDIT_SAMPLE_FRACTION, AUDIT_SAMPLE_SEED)
+
+
+def sales_price_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return audits.sales_price_rejects(views.earliest_sales(Sources(spark, root).table("sales_raw")))
+
+
+def sales_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.sales_duplicate_audit(Sources(spark, root).table("sales_raw"))
+
+
+def ticket_correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.ticket_correction_audit(Sources(spark, root).table("after_sales_raw"))
+
+
+def customer_dob_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return audits.customer_dob_rejects(Sources(spark, root).table("customers_raw"))
+
+
+def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return audits.raw_table_profile({"sales_raw": src.table("sales_raw"), "after_sales_raw": src.table("after_sales_raw")})
+
+
+def model_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return audits.model_name_variants(src.table("sales_raw"), src.table("after_sales_raw"))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return audits.orphan_references(src.sales_clean(), src.after_sales_clean(), src.table("customers_raw"))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return deliveries.redelivered_files(src.table("address_drops"), src.table("address_drop_lines"))
+
+
+def address_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the loads after the cut-off into the curated table as it stood at the cut-off."""
+    history = Sources(spark, root).table("address_history")
+    cutoff = F.lit(HISTORY_CUTOFF).cast("timestamp_ntz")
+    target = addresses.latest_versions(history.filter(F.col("ingested_at") < cutoff))
+    batch = history.filter(F.col("ingested_at") >= cutoff)
+    return addresses.to_curated(addresses.upsert_latest(target, batch))
