@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilang.plans import addresses, audits, customers, deliveries, reports, stats, vehicles, views
-from kilang.sources.tables import read_table
+import uuid
+
+from kilang.plans import addresses, audits, customers, datamart, deliveries, reports, stats, vehicles, views
+from kilang.sources import jdbc
+from kilang.sources.tables import read_table, scratch_dir
 
 
 class Sources:
@@ -217,3 +220,29 @@ def address_upsert(spark: SparkSession, root: str) -> DataFrame:
     target = addresses.latest_versions(history.filter(F.col("ingested_at") < cutoff))
     batch = history.filter(F.col("ingested_at") >= cutoff)
     return addresses.to_curated(addresses.upsert_latest(target, batch))
+
+
+def datamart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Views and reports in one job; the reports are written under the shared checkpoint folder."""
+    return datamart.refresh(spark, root, scratch_dir(spark, "datamart"))
+
+
+def customer_seed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Register the intake customers with new ids, twice, to show that a reload adds nothing."""
+    src = Sources(spark, root)
+    table = customers.CustomerTable(spark, scratch_dir(spark, "customers"))
+    table.seed(src.table("customers_raw"))
+    intake = src.table("customer_intake")
+    table.add(intake)
+    table.add(intake)
+    return table.read()
+
+
+def report_database_export(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Append the monthly sales report to a database table and read it back.
+
+    Without ``url`` an in-memory database private to this process is used.
+    """
+    url = url or f"jdbc:derby:memory:kilang_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.write_jdbc(sales_report(spark, root), url, "sales_report")
+    return jdbc.read_jdbc(spark, url, "sales_report")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilang.functions.dates import period
 from kilang.functions.text import fold, strip_whitespace
 from kilang.operators.dedupe import keep_first
+from kilang.sources.tables import SCHEMAS, list_dir, table_exists
+
+CUSTOMER_SCHEMA = SCHEMAS["customers_raw"]
 
 
 def customer_360(
@@ -117,3 +120,47 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by:
     """
     first = keep_first(incoming, [key], [F.col(order_by).asc_nulls_last()])
     return first.join(target.select(key), key, "left_anti")
+
+
+class CustomerTable:
+    """The registered customers as ``<root>/load=<n>/`` partitions; load 0 is the first registration.
+
+    Customers are only ever added: a load appends the incoming customers whose id is not
+    registered yet and never rewrites a stored row. Only committed loads are read, so a load
+    that died half-way is simply redone under the same number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def loads(self) -> list[int]:
+        out = []
+        for name in list_dir(self.spark, self.root):
+            if name.startswith("load=") and table_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def read(self, exclude: int | None = None) -> DataFrame:
+        parts = [f"{self.root}/load={n}" for n in self.loads() if n != exclude]
+        if not parts:
+            return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
+        return self.spark.read.schema(CUSTOMER_SCHEMA).parquet(*parts)
+
+    def seed(self, registered: DataFrame) -> None:
+        if 0 not in self.loads():
+            registered.select(*CUSTOMER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/load=0")
+
+    def add(self, intake: DataFrame, load: int | None = None) -> int:
+        """Append intake customers with a new id, first per id by ``intake_seq``; returns rows added.
+
+        ``load`` pins the partition (a stream passes its batch number so a replay rewrites
+        the same rows); by default the next free number is used.
+        """
+        load = load if load is not None else max(self.loads(), default=0) + 1
+        new = insert_if_absent(self.read(exclude=load), intake, "id", "intake_seq")
+        new = new.select(*CUSTOMER_SCHEMA.fieldNames()).checkpoint()
+        added = new.count()
+        if added:
+            new.write.mode("overwrite").parquet(f"{self.root}/load={load}")
+        return added

@@ -33,10 +33,14 @@ def sale_key() -> list:
     return [fold("vin"), F.col("customer_id"), fold("model"), F.col("invoice_date"), fold("price")]
 
 
+def sale_order() -> list:
+    """Earliest capture first, a missing capture time counting as earliest."""
+    return [F.col("created_at").asc_nulls_first(), *tie_breakers(["vin", "model", "price"])]
+
+
 def earliest_sales(sales_raw: DataFrame) -> DataFrame:
     """The earliest capture of each sale, raw price text kept."""
-    order = [F.col("created_at").asc_nulls_first(), *tie_breakers(["vin", "model", "price"])]
-    return keep_first(sales_raw, sale_key(), order)
+    return keep_first(sales_raw, sale_key(), sale_order())
 
 
 def sales_clean(sales_raw: DataFrame) -> DataFrame:
@@ -54,13 +58,17 @@ def sales_clean(sales_raw: DataFrame) -> DataFrame:
     )
 
 
-def earliest_tickets(after_sales_raw: DataFrame) -> DataFrame:
-    """The first capture of each service ticket; later corrections are ignored."""
-    order = [
+def ticket_order() -> list:
+    """First capture first, a missing capture time counting as earliest."""
+    return [
         F.col("created_at").asc_nulls_first(),
         *tie_breakers(["service_ticket", "vin", "customer_id", "model", "service_date", "service_type"]),
     ]
-    return keep_first(after_sales_raw, [fold("service_ticket")], order)
+
+
+def earliest_tickets(after_sales_raw: DataFrame) -> DataFrame:
+    """The first capture of each service ticket; later corrections are ignored."""
+    return keep_first(after_sales_raw, [fold("service_ticket")], ticket_order())
 
 
 def after_sales_clean(after_sales_raw: DataFrame) -> DataFrame:
