@@ -92,8 +92,10 @@ class KeyedState:
         seen = batch.select(*key_cols).distinct()
 
         def restrict(df: DataFrame) -> DataFrame:
-            keyed = df.select("*", *key_cols)
-            return keyed.join(seen, key_names, "left_semi").drop(*key_names, BUCKET)
+            # Null keys form a group of their own, so the match must be null-safe.
+            keyed = df.select("*", *key_cols).alias("row")
+            cond = [F.col(f"row.{k}").eqNullSafe(F.col(f"seen.{k}")) for k in key_names]
+            return keyed.join(seen.alias("seen"), cond, "left_semi").drop(*key_names, BUCKET)
 
         old = restrict(before).checkpoint()
         new = restrict(merged).checkpoint()
