@@ -12,13 +12,14 @@ def connected_components(edges: DataFrame, node: str, link: str, max_iterations:
     ``edges`` holds (node, link) pairs: two nodes are connected when they share a link value
     (customers sharing a vehicle). Each round spreads the smallest label through every link
     and then lets each node jump to its label's label, which halves long chains. Labels only
-    decrease, so the loop stops when a round changes nothing. Every round's labels are
-    checkpointed to the shared checkpoint folder, which keeps the plan short and lets a lost
-    executor recompute one round rather than all of them.
+    decrease, so the loop stops when a round changes nothing. The distinct edges and every
+    round's labels are checkpointed to the shared checkpoint folder: the edges are computed
+    once instead of once per round, the plan stays short, and a lost executor recomputes one
+    round rather than all of them.
 
     Returns (node, group_id, group_size).
     """
-    pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).dropDuplicates()
+    pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).dropDuplicates().checkpoint()
     labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_iterations):
         link_min = pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))

@@ -34,25 +34,29 @@ def register_views(spark: SparkSession, source_root: str) -> dict[str, DataFrame
 
 
 def refresh(spark: SparkSession, source_root: str, output_root: str) -> DataFrame:
-    """Build the views, write both reports under ``output_root`` and count every product.
+    """Publish the four clean views and both reports as tables under ``output_root``.
 
-    The reports are written once and re-read for their counts and their named views, so
-    they are computed a single time. Returns (table_name, row_count).
+    Each clean view is computed once and written; the reports and the row counts then read
+    the written tables, so no de-duplication runs twice and the counts come from files.
+    Every product is also registered as a temporary view under its name.
+    Returns (table_name, row_count).
     """
-    v = register_views(spark, source_root)
+    out = output_root.rstrip("/")
+    built = register_views(spark, source_root)
+    published: dict[str, DataFrame] = {}
+    for name in VIEW_NAMES:
+        built[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        published[name] = spark.read.parquet(f"{out}/{name}")
+        published[name].createOrReplaceTempView(name)
     produced = {
-        "sales_report": reports.sales_report(spark.table("sales_clean")),
+        "sales_report": reports.sales_report(published["sales_clean"]),
         "service_report": reports.service_report(
-            spark.table("after_sales_clean"), spark.table("customers_clean"), spark.table("customer_addresses_latest")
+            published["after_sales_clean"], published["customers_clean"], published["customer_addresses_latest"]
         ),
     }
-    counts = []
-    for name in VIEW_NAMES:
-        counts.append((name, v[name].count()))
     for name, df in produced.items():
-        path = f"{output_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        written.createOrReplaceTempView(name)
-        counts.append((name, written.count()))
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        published[name] = spark.read.parquet(f"{out}/{name}")
+        published[name].createOrReplaceTempView(name)
+    counts = [(name, df.count()) for name, df in published.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
