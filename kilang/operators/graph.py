@@ -25,15 +25,16 @@ def connected_components(edges: DataFrame, node: str, link: str, max_iterations:
         link_min = pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         spread = pairs.join(link_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
         stepped = labels.join(spread, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "n",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("n").alias("label"), F.col("label").alias("jl")), "label", "left"
-        ).select("n", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        targets = stepped.select(F.col("n").alias("label"), F.col("label").alias("jl"))
+        jumped = stepped.join(targets, "label", "left").select(
+            "n", "old", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
+        ).checkpoint()
+        labels = jumped.select("n", "label")
+        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(

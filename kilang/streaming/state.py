@@ -76,9 +76,9 @@ class KeyedState:
     def merge(self, batch: DataFrame) -> "MergePlan":
         """Plan the merge of ``batch``: old and new winners of the keys it touches.
 
-        Nothing is written until ``commit()``. The winners are checkpointed first, so they
-        stay valid after the overwrite, and a caller can publish what depends on them (a
-        report delta) before the state moves on.
+        Nothing is written until ``commit()``. ``old`` reads the stored buckets, so a caller
+        publishes what depends on it (a report delta) before committing; ``merged`` is
+        checkpointed, so the commit never reads the files it replaces.
         """
         batch = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
@@ -97,8 +97,8 @@ class KeyedState:
             cond = [F.col(f"row.{k}").eqNullSafe(F.col(f"seen.{k}")) for k in key_names]
             return keyed.join(seen.alias("seen"), cond, "left_semi").drop(*key_names, BUCKET)
 
-        old = restrict(before).checkpoint()
-        new = restrict(merged).checkpoint()
+        old = restrict(before)
+        new = restrict(merged)
 
         def commit() -> None:
             (
