@@ -96,11 +96,14 @@ def sales_service_conversion(
 ) -> DataFrame:
     """Share of sales per invoice month whose VIN is serviced within ``window_days`` of the invoice.
 
-    A left-semi join on the VIN with a date-range condition: each sale is kept at most once,
-    whatever the number of matching services.
+    Sales are first reduced to (vin, invoice day, number of sales) and services to distinct
+    (vin, service day); a left join on the VIN with the date-range condition then flags each
+    sold pair once, so the clean sales are computed a single time.
     """
-    sold = sales_clean.filter(F.col("vin").isNotNull() & F.col("invoice_date").isNotNull()).select(
-        "vin", "invoice_date"
+    sold = (
+        sales_clean.filter(F.col("vin").isNotNull() & F.col("invoice_date").isNotNull())
+        .groupBy("vin", "invoice_date")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     services = after_sales_clean.filter(F.col("vin").isNotNull() & F.col("service_date").isNotNull()).select(
         F.col("vin").alias("s_vin"), "service_date"
@@ -110,10 +113,11 @@ def sales_service_conversion(
         & (services["service_date"] >= sold["invoice_date"])
         & (services["service_date"] <= F.date_add(sold["invoice_date"], window_days))
     )
-    returned = sold.join(services, cond, "left_semi").withColumn("returned", F.lit(1))
-    flagged = sold.withColumn("returned", F.lit(0)).unionByName(returned)
+    flagged = sold.join(services, cond, "left").groupBy("vin", "invoice_date", "n").agg(
+        F.max(F.col("s_vin").isNotNull().cast("int")).alias("returned")
+    )
     per_month = flagged.groupBy(period("invoice_date").alias("periode")).agg(
-        F.count(F.when(F.col("returned") == 0, 1)).alias("sold"), F.sum("returned").alias("returned")
+        F.sum("n").alias("sold"), F.sum(F.col("n") * F.col("returned")).alias("returned")
     )
     return per_month.select(
         "periode", F.col("sold").cast("bigint"), F.col("returned").cast("bigint"),
