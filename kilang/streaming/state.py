@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,11 @@ from kilang.operators.dedupe import keep_first
 from kilang.sources.tables import list_dir, table_exists
 
 BUCKET = "__bucket"
-DEFAULT_BUCKETS = 64
+SOURCE = "__from_batch"
+RANK = "__rank"
+TOUCHED = "__touched"
+# Buckets of a state table; raise it so one bucket stays a few hundred megabytes.
+DEFAULT_BUCKETS = 16
 
 
 def digits_bucket(text_keys: Sequence[str], exact_keys: Sequence[str], buckets: int) -> Column:
@@ -76,33 +80,39 @@ class KeyedState:
     def merge(self, batch: DataFrame) -> "MergePlan":
         """Plan the merge of ``batch``: old and new winners of the keys it touches.
 
-        Nothing is written until ``commit()``. ``old`` reads the stored buckets, so a caller
-        publishes what depends on it (a report delta) before committing; ``merged`` is
-        checkpointed, so the commit never reads the files it replaces.
+        The batch is first reduced to its best row per key (a partial window limit keeps a
+        hot key from reaching one task whole). Stored winners of the touched buckets and the
+        reduced batch then meet in one window: each key has at most two rows, the first one
+        wins, and a key counts as touched when one of its rows came from the batch. That
+        single result is checkpointed, and the merged table, the displaced winners (``old``)
+        and the new winners of touched keys (``new``) are all filters of it. Nothing is
+        written until ``commit()``, so a caller can publish what depends on the winners (a
+        report delta) before the state moves on.
         """
         batch = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not touched:
             empty = self.spark.createDataFrame([], self.schema)
             return MergePlan(empty, empty, lambda: None)
-        before = self.read(touched)
-        merged = keep_first(before.unionByName(batch), self.keys(), self.order()).checkpoint()
-        key_cols = [k.alias(f"__key{i}") for i, k in enumerate(self.keys())]
-        key_names = [f"__key{i}" for i in range(len(key_cols))]
-        seen = batch.select(*key_cols).distinct()
-
-        def restrict(df: DataFrame) -> DataFrame:
-            # Null keys form a group of their own, so the match must be null-safe.
-            keyed = df.select("*", *key_cols).alias("row")
-            cond = [F.col(f"row.{k}").eqNullSafe(F.col(f"seen.{k}")) for k in key_names]
-            return keyed.join(seen.alias("seen"), cond, "left_semi").drop(*key_names, BUCKET)
-
-        old = restrict(before)
-        new = restrict(merged)
+        best = keep_first(batch, self.keys(), self.order()).withColumn(SOURCE, F.lit(1))
+        before = self.read(touched).withColumn(SOURCE, F.lit(0))
+        by_key = Window.partitionBy(*self.keys())
+        ranked = Window.partitionBy(*self.keys()).orderBy(*self.order())
+        tagged = (
+            before.unionByName(best)
+            .withColumn(RANK, F.row_number().over(ranked))
+            .withColumn(TOUCHED, F.max(SOURCE).over(by_key) == 1)
+            .checkpoint()
+        )
+        payload = self.schema.fieldNames()
+        merged = tagged.filter(F.col(RANK) == 1).select(*payload, BUCKET)
+        old = tagged.filter((F.col(SOURCE) == 0) & F.col(TOUCHED)).select(*payload)
+        new = tagged.filter((F.col(RANK) == 1) & F.col(TOUCHED)).select(*payload)
 
         def commit() -> None:
             (
-                merged.write.mode("overwrite")
+                merged.repartition(BUCKET)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET)
                 .parquet(self.root)

@@ -9,6 +9,9 @@ that micro-batches merge into (see ``kilang.streaming.state``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +56,16 @@ def run_stream(
         raise query.exception()
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep a micro-batch cached while it is read several times, and release it afterwards."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def parquet_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Rows of Parquet files as they land in ``source_dir``, oldest file first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
@@ -167,7 +180,8 @@ class TicketDedupeStream:
         self.state = ticket_state(spark, f"{self.root}/state")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.merge(batch).commit()
+        with persisted(batch) as rows:
+            self.state.merge(rows).commit()
 
     def run(self, source: DataFrame, trigger: dict | None = None) -> None:
         run_stream(self.spark, source, f"{self.root}/checkpoint", self.handle, trigger)
@@ -199,6 +213,10 @@ class SalesReportStream(SalesDedupeStream):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            self._handle(rows, batch_id)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         plan = self.state.merge(batch)
         self.totals.apply(
             _sales_report_rows(clean_sales(plan.old)), _sales_report_rows(clean_sales(plan.new)), batch_id
@@ -221,6 +239,10 @@ class DailySalesStream(SalesDedupeStream):
         self.totals = GroupedTotals(spark, f"{self.root}/daily", [("invoice_date", T.DateType())], "model", "price_amount")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            self._handle(rows, batch_id)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         plan = self.state.merge(batch)
         self.totals.apply(_daily_sales_rows(clean_sales(plan.old)), _daily_sales_rows(clean_sales(plan.new)), batch_id)
         plan.commit()
@@ -241,6 +263,10 @@ class ServiceCountsStream(TicketDedupeStream):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            self._handle(rows, batch_id)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         plan = self.state.merge(batch)
         self.totals.apply(_service_count_rows(plan.old), _service_count_rows(plan.new), batch_id)
         plan.commit()
