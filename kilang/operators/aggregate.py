@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilang.functions.text import fold
@@ -46,3 +46,25 @@ def folded_group_totals(
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` holds."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+# Distinct spellings small enough to ship to every task with the rows that use them.
+BROADCAST_SPELLINGS = 1_000_000
+
+
+def canonical_spelling(df: DataFrame, column: str, limit: int = BROADCAST_SPELLINGS) -> DataFrame:
+    """Replace ``column`` by the smallest spelling that compares equal ignoring case and accents.
+
+    Only the distinct spellings are compared under the collation; the rows then join that
+    small mapping on the exact spelling, so any later grouping is an ordinary hash aggregate
+    on plain strings. The mapping is broadcast only after its size is counted to be within
+    ``limit``; a larger one joins by shuffle. Null stays null.
+    """
+    spellings = df.select(F.col(column).alias("__spelling")).filter(F.col("__spelling").isNotNull()).distinct()
+    mapping = spellings.select(
+        "__spelling", F.min("__spelling").over(Window.partitionBy(fold("__spelling"))).alias("__canonical")
+    ).checkpoint()
+    if mapping.count() <= limit:
+        mapping = F.broadcast(mapping)
+    joined = df.join(mapping, df[column] == mapping["__spelling"], "left")
+    return joined.withColumn(column, F.col("__canonical")).drop("__spelling", "__canonical")

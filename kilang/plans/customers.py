@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilang.functions.dates import period
@@ -62,11 +62,16 @@ def customer_duplicate_clusters(customers_raw: DataFrame, customers_clean: DataF
         customers_clean.select("id", "dob"), "id"
     )
     keyed = keyed.filter(F.col("key_name").isNotNull() & (F.col("key_name") != "") & F.col("dob").isNotNull())
-    w = Window.partitionBy(fold("key_name"), F.col("dob"))
-    clustered = keyed.select(
-        "id", F.min("id").over(w).alias("cluster_id"), F.count(F.lit(1)).over(w).alias("cluster_size")
+    key = [fold("key_name").alias("__k"), F.col("dob")]
+    shared = keyed.groupBy(*key).agg(
+        F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    ).filter(F.col("cluster_size") >= 2)
+    members = keyed.select("id", *key)
+    # Aggregate, then join back: a key shared by a huge number of rows is combined map-side
+    # and its join partition can be split, where a window would hold it in one task.
+    return members.join(shared, ["__k", "dob"], "inner").select(
+        "id", "cluster_id", F.col("cluster_size").cast("bigint")
     )
-    return clustered.filter(F.col("cluster_size") >= 2).select("id", "cluster_id", F.col("cluster_size").cast("bigint"))
 
 
 def customers_without_address(
