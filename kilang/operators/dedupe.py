@@ -36,11 +36,6 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def first_null_asc(c: str) -> Column:
-    """Ascending with nulls first: a missing capture time counts as earliest."""
-    return F.col(c).asc_nulls_first()
-
-
 def tie_breakers(columns: Sequence[str]) -> list[Column]:
     """Ascending order over the remaining columns so ties resolve the same way every run."""
     return [F.col(c).asc_nulls_first() for c in columns]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kilang.operators.dedupe import keep_first
 
 PAYLOAD = ("customer_id", "address", "city", "province")
-CURATED_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_at", "updated_at")
 
 
 def latest_version_order() -> list[Column]:

@@ -172,12 +172,15 @@ def _daily_sales_rows(sales: DataFrame) -> DataFrame:
 
 
 class TicketDedupeStream:
-    """Clean service tickets kept current from a stream of raw service rows."""
+    """Clean service tickets kept current from a stream of raw service rows.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` splits the state table; size it so one bucket holds a few hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = ticket_state(spark, f"{self.root}/state")
+        self.state = ticket_state(spark, f"{self.root}/state", buckets)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as rows:
@@ -193,10 +196,10 @@ class TicketDedupeStream:
 class SalesDedupeStream(TicketDedupeStream):
     """Clean sales kept current from a stream of raw sales rows."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = sale_state(spark, f"{self.root}/state")
+        self.state = sale_state(spark, f"{self.root}/state", buckets)
 
     def result(self) -> DataFrame:
         return clean_sales(self.state.current())
@@ -205,8 +208,8 @@ class SalesDedupeStream(TicketDedupeStream):
 class SalesReportStream(SalesDedupeStream):
     """The monthly sales report kept current as raw sales rows stream in."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
         self.totals = GroupedTotals(
             spark, f"{self.root}/report", [("periode", T.StringType()), ("class", T.StringType())], "model",
             "price_amount",
@@ -234,8 +237,8 @@ class SalesReportStream(SalesDedupeStream):
 class DailySalesStream(SalesDedupeStream):
     """Running daily sales count and value per model."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
         self.totals = GroupedTotals(spark, f"{self.root}/daily", [("invoice_date", T.DateType())], "model", "price_amount")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -256,8 +259,8 @@ class DailySalesStream(SalesDedupeStream):
 class ServiceCountsStream(TicketDedupeStream):
     """Yearly service counts per vehicle and customer, kept current as service rows arrive."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
         self.totals = GroupedTotals(
             spark, f"{self.root}/counts", [("periode", T.StringType()), ("customer_id", T.LongType())], "vin", None
         )
