@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -29,6 +31,7 @@ from kilang.sources.tables import read_table
 
 HORIZON_MONTHS = 3
 SEASON_MIN_MONTHS = 24
+FIT_MONTHS = 24
 RETURN_DAYS = 365
 
 DEMAND_SCHEMA = "model string, service_type string, periode string, forecast_services double"
@@ -45,11 +48,17 @@ def monthly_demand(after_sales_clean: DataFrame) -> DataFrame:
 
 
 def _fit_series(pdf: pd.DataFrame, last_month: pd.Timestamp, horizon: int) -> pd.DataFrame:
-    """Least-squares trend plus month-of-year effects; a short series falls back to its recent mean."""
+    """Exponential trend with month-of-year effects, fitted on log counts of recent months.
+
+    Service volume grows with the number of vehicles on the road, so the trend is fitted on
+    ``log(1 + count)`` over the last ``FIT_MONTHS`` months; a short series falls back to the
+    mean of its last six months.
+    """
     pdf = pdf.sort_values("month")
     months = pd.period_range(pd.Period(pdf["month"].min(), "M"), pd.Period(last_month, "M"), freq="M")
     counts = pdf.assign(p=pdf["month"].map(lambda d: pd.Period(d, "M"))).set_index("p")["services"]
     y = counts.reindex(months, fill_value=0.0).to_numpy(dtype=float)
+    months, y = months[-FIT_MONTHS:], y[-FIT_MONTHS:]
     t = np.arange(len(y), dtype=float)
     future_p = pd.period_range(months[-1] + 1, periods=horizon, freq="M")
     future_t = np.arange(len(y), len(y) + horizon, dtype=float)
@@ -59,9 +68,8 @@ def _fit_series(pdf: pd.DataFrame, last_month: pd.Timestamp, horizon: int) -> pd
             season[np.arange(len(tt)), [p.month - 1 for p in pp]] = 1.0
             return np.column_stack([tt, season])
 
-        x = design(t, months)
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-        pred = design(future_t, future_p) @ coef
+        coef, *_ = np.linalg.lstsq(design(t, months), np.log1p(y), rcond=None)
+        pred = np.expm1(design(future_t, future_p) @ coef)
     else:
         pred = np.full(horizon, y[-6:].mean())
     return pd.DataFrame(
@@ -74,25 +82,70 @@ def _fit_series(pdf: pd.DataFrame, last_month: pd.Timestamp, horizon: int) -> pd
     )
 
 
-def service_demand_forecast(after_sales_clean: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def service_demand_forecast(
+    after_sales_clean: DataFrame, horizon: int = HORIZON_MONTHS, last_month: dt.date | None = None
+) -> DataFrame:
     """Forecast services per model and service code for the ``horizon`` months after the data.
 
     One row per (model, service_type, future month). Series are independent, so Spark
     spreads them over tasks; each series holds one row per month, never raw services.
+    ``last_month`` (first day of a month) fits on the months up to it; by default the last
+    month with data.
     """
     demand = monthly_demand(after_sales_clean)
-    last = demand.agg(F.max("month")).first()[0]
+    if last_month is not None:
+        demand = demand.filter(F.col("month") <= F.lit(last_month))
+    last = last_month or demand.agg(F.max("month")).first()[0]
     if last is None:
         return demand.sparkSession.createDataFrame([], DEMAND_SCHEMA)
-    last_month = pd.Timestamp(last)
+    last_ts = pd.Timestamp(last)
     return demand.groupBy("model", "service_type").applyInPandas(
-        lambda pdf: _fit_series(pdf, last_month, horizon), schema=DEMAND_SCHEMA
+        lambda pdf: _fit_series(pdf, last_ts, horizon), schema=DEMAND_SCHEMA
     )
 
 
-def yearly_counts(after_sales_clean: DataFrame) -> DataFrame:
+def demand_backtest(after_sales_clean: DataFrame, holdout: int = HORIZON_MONTHS) -> DataFrame:
+    """Forecast the last ``holdout`` months of data from the months before them.
+
+    Returns (model, service_type, periode, forecast_services, actual_services) for every
+    series and held-out month, actual being 0 where the series had no service.
+    """
+    demand = monthly_demand(after_sales_clean)
+    end = demand.agg(F.max("month")).first()[0]
+    cutoff = (pd.Timestamp(end) - pd.DateOffset(months=holdout)).date()
+    forecast = service_demand_forecast(after_sales_clean, holdout, cutoff)
+    actual = demand.filter(F.col("month") > F.lit(cutoff)).select(
+        F.col("model").alias("a_model"), F.col("service_type").alias("a_type"),
+        F.date_format("month", "yyyy-MM").alias("a_periode"), F.col("services").alias("actual_services"),
+    )
+    cond = (
+        F.col("model").eqNullSafe(F.col("a_model"))
+        & F.col("service_type").eqNullSafe(F.col("a_type"))
+        & (F.col("periode") == F.col("a_periode"))
+    )
+    joined = forecast.join(actual, cond, "full")
+    return joined.select(
+        F.coalesce("model", "a_model").alias("model"),
+        F.coalesce("service_type", "a_type").alias("service_type"),
+        F.coalesce("periode", "a_periode").alias("periode"),
+        F.coalesce("forecast_services", F.lit(0.0)).alias("forecast_services"),
+        F.coalesce("actual_services", F.lit(0.0)).alias("actual_services"),
+    )
+
+
+def yearly_counts(after_sales_clean: DataFrame) -> tuple[DataFrame, int]:
+    """Services per vehicle and complete calendar year, and the last complete year.
+
+    A year the data stops inside (it ends before December) would look like a quiet year,
+    so it is left out of both features and labels.
+    """
     rows = after_sales_clean.filter(F.col("vin").isNotNull() & F.col("service_date").isNotNull())
-    return rows.groupBy("vin", F.year("service_date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    end = rows.agg(F.max("service_date")).first()[0]
+    last_full = end.year if end.month == 12 and end.day == 31 else end.year - 1
+    counts = rows.filter(F.year("service_date") <= last_full).groupBy("vin", F.year("service_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts, last_full
 
 
 def priority_features(counts: DataFrame, years: DataFrame) -> DataFrame:
@@ -115,22 +168,21 @@ def priority_features(counts: DataFrame, years: DataFrame) -> DataFrame:
 PRIORITY_FEATURES = ["n0", "n1", "n2"]
 
 
-def service_priority_forecast(after_sales_clean: DataFrame) -> DataFrame:
-    """Predicted priority of each vehicle for the year after its data, from past yearly counts.
-
-    Training pairs are (features of year Y, priority of year Y+1) for every vehicle year
-    whose following year is inside the data; predictions use the latest year's features.
-    Output: vin, periode (the predicted year), predicted priority, its probability.
-    """
-    counts = yearly_counts(after_sales_clean)
-    last_year = counts.agg(F.max("year")).first()[0]
+def _priority_training(counts: DataFrame, last_year: int) -> tuple[DataFrame, DataFrame]:
+    """Features of every vehicle year up to ``last_year`` and the labelled pairs before it."""
     first_years = counts.groupBy("vin").agg(F.min("year").alias("first"))
-    spans = first_years.select("vin", F.explode(F.sequence("first", F.lit(last_year))).alias("year"))
+    spans = first_years.filter(F.col("first") <= last_year).select(
+        "vin", F.explode(F.sequence("first", F.lit(last_year))).alias("year")
+    )
     feats = priority_features(counts, spans)
     nxt = counts.select("vin", (F.col("year") - 1).alias("year"), F.col("n").alias("next_n"))
     train = feats.filter(F.col("year") < last_year).join(nxt, ["vin", "year"], "left").select(
         *feats.columns, service_priority(F.coalesce(F.col("next_n"), F.lit(0))).alias("label_text")
     )
+    return feats, train
+
+
+def _priority_model(train: DataFrame):
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc").setHandleInvalid("keep"),
@@ -138,17 +190,50 @@ def service_priority_forecast(after_sales_clean: DataFrame) -> DataFrame:
             LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
+    return pipeline.fit(train)
+
+
+def _score_priorities(model, feats: DataFrame) -> DataFrame:
     labels = model.stages[0].labels
-    scored = model.transform(feats.filter(F.col("year") == last_year).withColumn("label_text", F.lit(labels[0])))
-    probs = vector_to_array("probability")
+    scored = model.transform(feats.withColumn("label_text", F.lit(labels[0])))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select(
         "vin",
         (F.col("year") + 1).cast("string").alias("periode"),
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("priority"),
-        F.array_max(probs).alias("probability"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
+    )
+
+
+def service_priority_forecast(after_sales_clean: DataFrame) -> DataFrame:
+    """Predicted priority of each vehicle for the year after its data, from past yearly counts.
+
+    Training pairs are (features of year Y, priority of year Y+1) over complete calendar
+    years; predictions use the features of the last complete year.
+    Output: vin, periode (the predicted year), predicted priority, its probability.
+    """
+    counts, last_year = yearly_counts(after_sales_clean)
+    feats, train = _priority_training(counts, last_year)
+    model = _priority_model(train)
+    return _score_priorities(model, feats.filter(F.col("year") == last_year))
+
+
+def priority_holdout(after_sales_clean: DataFrame) -> tuple[float, float]:
+    """Accuracy on the last complete year when trained on the years before it, and that of
+    always predicting the most frequent class, for comparison."""
+    counts, last_year = yearly_counts(after_sales_clean)
+    feats, train = _priority_training(counts, last_year - 1)
+    model = _priority_model(train)
+    predicted = _score_priorities(model, feats.filter(F.col("year") == last_year - 1))
+    actual = counts.filter(F.col("year") == last_year).select("vin", service_priority("n").alias("actual"))
+    judged = predicted.join(actual, "vin", "left").select(
+        "priority", F.coalesce("actual", F.lit("LOW")).alias("actual")
     )
+    row = judged.agg(
+        F.avg((F.col("priority") == F.col("actual")).cast("double")).alias("acc"),
+    ).first()
+    majority = judged.groupBy("actual").count().orderBy(F.desc("count")).first()["count"] / judged.count()
+    return row["acc"], majority
 
 
 def return_features(sales_clean: DataFrame, after_sales_clean: DataFrame, cutoff) -> DataFrame:
