@@ -165,3 +165,15 @@ def test_yearly_totals_equal_monthly_totals(spark, sf001):
         if r["total"] is not None
     }
     assert m == y
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = [tuple(r) for r in jobs.service_report(spark, sf001).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = [tuple(r) for r in jobs.service_report(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
