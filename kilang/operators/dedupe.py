@@ -18,22 +18,23 @@ def keep_first(df: DataFrame, keys: Sequence[Column | str], order_by: Sequence[C
     from landing whole on one reducer.
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
-    ranked = spread_thin_input(df).withColumn(_RANK, F.row_number().over(w))
-    return ranked.filter(F.col(_RANK) == 1).drop(_RANK)
+    return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+def spread_thin_input(scan: DataFrame) -> DataFrame:
+    """Spread a table scan that has fewer splits than the cluster has cores.
 
-    The partial limit sorts every row before the shuffle, inside the scan's tasks; an input
-    read as one or two splits (a single large row group) would do that on one or two cores.
-    A round-robin repartition then costs one cheap exchange and lets every core sort. An
-    input with enough splits, the normal case for large tables, is left untouched.
+    The partial limit of ``keep_first`` sorts every row before the shuffle, inside the scan's
+    tasks; a table read as one or two splits (a single large row group) would do that on one
+    or two cores. A round-robin repartition then costs one cheap exchange and lets every core
+    sort. A table with enough splits, the normal case for large tables, is left untouched.
+    Meant for plain scans: counting the partitions of a plan that already shuffles would run
+    that shuffle early.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def tie_breakers(columns: Sequence[str]) -> list[Column]:

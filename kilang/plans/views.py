@@ -14,7 +14,7 @@ from kilang.functions.bands import customer_type
 from kilang.functions.dates import parse_dob
 from kilang.functions.numbers import AMOUNT_TYPE, parse_amount
 from kilang.functions.text import fold, normalize_code, trim_spaces
-from kilang.operators.dedupe import keep_first, tie_breakers
+from kilang.operators.dedupe import keep_first, spread_thin_input, tie_breakers
 
 def customers_clean(customers_raw: DataFrame) -> DataFrame:
     """One row per raw customer: trimmed name, parsed birth date, corporate or individual."""
@@ -40,7 +40,7 @@ def sale_order() -> list:
 
 def earliest_sales(sales_raw: DataFrame) -> DataFrame:
     """The earliest capture of each sale, raw price text kept."""
-    return keep_first(sales_raw, sale_key(), sale_order())
+    return keep_first(spread_thin_input(sales_raw), sale_key(), sale_order())
 
 
 def sales_clean(sales_raw: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def ticket_order() -> list:
 
 def earliest_tickets(after_sales_raw: DataFrame) -> DataFrame:
     """The first capture of each service ticket; later corrections are ignored."""
-    return keep_first(after_sales_raw, [fold("service_ticket")], ticket_order())
+    return keep_first(spread_thin_input(after_sales_raw), [fold("service_ticket")], ticket_order())
 
 
 def after_sales_clean(after_sales_raw: DataFrame) -> DataFrame:
