@@ -363,14 +363,21 @@ class AddressFileStream:
         self.store = store
         self.root = root.rstrip("/")
 
-    def source(self, files_per_batch: int = 1) -> DataFrame:
-        return (
+    def source(self, files_per_batch: int = 1, archive_dir: str | None = None) -> DataFrame:
+        """New landing files as a stream of paths, the file content never read.
+
+        With ``archive_dir`` the stream moves files it has processed there. That is off by
+        default: the stream would also move files the load rejected, which a later run
+        should retry from the landing folder.
+        """
+        reader = (
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .load(self.landing_glob)
-            .select("path")
         )
+        if archive_dir is not None:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+        return reader.load(self.landing_glob).select("path")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         paths = [r["path"] for r in batch.select(path_key("path").alias("path")).collect()]
@@ -378,6 +385,7 @@ class AddressFileStream:
             landing = self.landing_glob.split("*", 1)[0].rstrip("/")
             address_ingest.ingest(self.spark, landing, self.store, only_paths=paths)
 
-    def run(self, files_per_batch: int = 1, trigger: dict | None = None) -> None:
-        run_stream(self.spark, self.source(files_per_batch), f"{self.root}/checkpoint", self.handle, trigger)
+    def run(self, files_per_batch: int = 1, trigger: dict | None = None, archive_dir: str | None = None) -> None:
+        source = self.source(files_per_batch, archive_dir)
+        run_stream(self.spark, source, f"{self.root}/checkpoint", self.handle, trigger)
 
