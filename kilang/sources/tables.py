@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
@@ -125,18 +124,6 @@ class Snapshots:
         df.write.mode("overwrite").parquet(self.path(version))
 
 
-def append_partition(df: DataFrame, root: str, column: str, value: int) -> None:
-    """Write ``df`` as partition ``<root>/<column>=<value>``, replacing an earlier attempt of it.
-
-    Re-running the same load therefore replaces its own rows instead of adding them twice.
-    """
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={value}")
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local Python file access."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
