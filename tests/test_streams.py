@@ -104,3 +104,15 @@ def test_customer_intake_stream_never_overwrites(spark):
     feed_twice(spark, job, intake, "customer_intake")
     got = sorted((r["id"], r["name"]) for r in job.result().collect())
     assert got == [(1, "Stored"), (2, "New"), (3, "Third")]
+
+
+def test_restart_without_new_input_changes_nothing(spark):
+    job = streams.ServiceCountsStream(spark, tempfile.mkdtemp(prefix="kilang-stream-"))
+    folder = tempfile.mkdtemp(prefix="kilang-stream-src-")
+    land(spark, TICKETS, "after_sales_raw", folder, 0)
+    job.run(streams.parquet_stream(spark, folder, SCHEMAS["after_sales_raw"]))
+    first = sorted(map(str, job.report().collect()))
+    versions = job.totals.table.versions()
+    job.run(streams.parquet_stream(spark, folder, SCHEMAS["after_sales_raw"]))
+    assert sorted(map(str, job.report().collect())) == first
+    assert job.totals.table.versions() == versions
