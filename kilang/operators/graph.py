@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Pointer jumps per round: each lets a node adopt its label's label, halving chains again.
+JUMPS_PER_ROUND = 1
+
 
 def connected_components(edges: DataFrame, node: str, link: str, max_iterations: int = 100) -> DataFrame:
     """Label each ``node`` with the smallest node id of its component.
 
     ``edges`` holds (node, link) pairs: two nodes are connected when they share a link value
     (customers sharing a vehicle). Each round spreads the smallest label through every link
-    and then lets each node jump to its label's label, which halves long chains. Labels only
+    and then lets each node jump to its label's label (``JUMPS_PER_ROUND`` times), which
+    halves long chains at each jump. Labels only
     decrease, so the loop stops when a round changes nothing. The distinct edges and every
     round's labels are checkpointed to the shared checkpoint folder: the edges are computed
     once instead of once per round, the plan stays short, and a lost executor recomputes one
@@ -29,10 +33,13 @@ def connected_components(edges: DataFrame, node: str, link: str, max_iterations:
             F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
-        targets = stepped.select(F.col("n").alias("label"), F.col("label").alias("jl"))
-        jumped = stepped.join(targets, "label", "left").select(
-            "n", "old", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped = stepped
+        for _ in range(JUMPS_PER_ROUND):
+            targets = jumped.select(F.col("n").alias("label"), F.col("label").alias("jl"))
+            jumped = jumped.join(targets, "label", "left").select(
+                "n", "old", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
+            )
+        jumped = jumped.checkpoint()
         labels = jumped.select("n", "label")
         if jumped.filter(F.col("label") != F.col("old")).isEmpty():
             break
