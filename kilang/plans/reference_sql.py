@@ -446,6 +446,30 @@ FROM (SELECT model FROM sales_raw UNION ALL SELECT model FROM after_sales_raw)
 WHERE model IS NOT NULL GROUP BY model
 """
 
+DAILY_SALES = _with(
+    """
+SELECT invoice_date, min(model) AS model, count(*) AS sales, CAST(sum(price_amount) AS DECIMAL(30, 0)) AS total
+FROM sales_clean
+GROUP BY invoice_date, lower(strip_accents(model))
+"""
+)
+
+SERVICE_COUNTS = _with(
+    """
+SELECT strftime(service_date, '%Y') AS periode, min(vin) AS vin, customer_id, count(*) AS count_service,
+       CASE WHEN count(*) > 10 THEN 'HIGH' WHEN count(*) BETWEEN 5 AND 10 THEN 'MED' ELSE 'LOW' END AS priority
+FROM after_sales_clean
+GROUP BY 1, lower(strip_accents(vin)), customer_id
+"""
+)
+
+HOURLY_INTAKE = """
+SELECT date_trunc('hour', created_at) AS window_start, date_trunc('hour', created_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rows
+FROM after_sales_raw WHERE created_at IS NOT NULL
+GROUP BY 1
+"""
+
 REFERENCE_SQL = {
     "customers_clean": CUSTOMERS_CLEAN,
     "sales_clean": SALES_CLEAN,
@@ -486,4 +510,7 @@ REFERENCE_SQL = {
     "ticket_dedupe_stream": AFTER_SALES_CLEAN,
     "sales_report_stream": SALES_REPORT,
     "report_database_export": SALES_REPORT,
+    "daily_sales_stream": DAILY_SALES,
+    "service_counts_stream": SERVICE_COUNTS,
+    "service_intake_hourly_stream": HOURLY_INTAKE,
 }

@@ -106,8 +106,10 @@ class GroupedTotals:
     """Running per-group totals kept exact under replacement of kept rows.
 
     Each batch turns the old winners it displaced into negative contributions and the new
-    winners into positive ones, and adds them to the previous version of the totals. Groups
-    compare ``folded`` ignoring case and accents; the smallest spelling seen is shown.
+    winners into positive ones, and adds them to the previous version of the totals. Totals
+    are kept per exact spelling of ``folded`` (a plain hash aggregate); ``read`` combines the
+    spellings that compare equal ignoring case and accents and shows the smallest spelling
+    that still has rows.
     """
 
     def __init__(
@@ -125,20 +127,14 @@ class GroupedTotals:
         ]
         self.table = VersionedTable(spark, root, T.StructType(fields))
 
-    def _group(self, df: DataFrame) -> DataFrame:
-        names = [n for n, _ in self.exact]
-        return df.groupBy(*names, fold(self.folded).alias("__fold")).agg(
-            F.min(self.folded).alias(self.folded),
-            F.sum("rows").cast("bigint").alias("rows"),
-            F.sum("total").cast(SUM_TYPE).alias("total"),
-            F.sum("amounts").cast("bigint").alias("amounts"),
-        ).drop("__fold")
+    def _names(self) -> list[str]:
+        return [n for n, _ in self.exact]
 
     def contributions(self, rows: DataFrame, sign: int) -> DataFrame:
         """Rows already carrying the group columns, as signed measures."""
         amount = F.col(self.amount) if self.amount else F.lit(None).cast(SUM_TYPE)
         return rows.select(
-            *[n for n, _ in self.exact],
+            *self._names(),
             self.folded,
             F.lit(sign).cast("bigint").alias("rows"),
             (amount.cast(SUM_TYPE) * sign).cast(SUM_TYPE).alias("total"),
@@ -150,11 +146,21 @@ class GroupedTotals:
         if self.table.has(batch_id):
             return
         delta = self.contributions(old, -1).unionByName(self.contributions(new, 1))
-        current = self._group(self.table.read(before=batch_id).unionByName(delta))
+        current = self.table.read(before=batch_id).unionByName(delta).groupBy(*self._names(), self.folded).agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("total").cast(SUM_TYPE).alias("total"),
+            F.sum("amounts").cast("bigint").alias("amounts"),
+        )
         self.table.write(current.filter(F.col("rows") != 0), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """Totals per group, spellings of ``folded`` combined ignoring case and accents."""
+        return self.table.read().groupBy(*self._names(), fold(self.folded).alias("__fold")).agg(
+            F.min(self.folded).alias(self.folded),
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("total").cast(SUM_TYPE).alias("total"),
+            F.sum("amounts").cast("bigint").alias("amounts"),
+        ).drop("__fold")
 
 
 def _sales_report_rows(sales: DataFrame) -> DataFrame:
