@@ -470,6 +470,36 @@ FROM after_sales_raw WHERE created_at IS NOT NULL
 GROUP BY 1
 """
 
+VEHICLE_OWNER_GROUPS = f"""
+WITH RECURSIVE {VIEWS_CTE.strip()},
+pairs AS (
+    SELECT DISTINCT customer_id AS c, vin FROM (
+        SELECT vin, customer_id FROM sales_clean UNION ALL SELECT vin, customer_id FROM after_sales_clean
+    ) WHERE vin IS NOT NULL AND customer_id IS NOT NULL
+),
+links AS (SELECT DISTINCT a.c AS x, b.c AS y FROM pairs a JOIN pairs b ON a.vin = b.vin),
+reach(x, y) AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON l.x = r.y)
+SELECT x AS customer_id, min(y) AS group_id, count(DISTINCT y) AS group_size FROM reach GROUP BY x
+"""
+
+DATAMART_REFRESH = _with(
+    f"""
+, report_groups AS (
+    SELECT 1 FROM sales_clean
+    GROUP BY strftime(invoice_date, '%Y-%m'), {PRICE_CLASS_SQL}, lower(strip_accents(model))
+), service_groups AS (
+    SELECT 1 FROM after_sales_clean
+    GROUP BY strftime(service_date, '%Y'), lower(strip_accents(vin)), customer_id
+)
+SELECT 'customers_clean' AS table_name, count(*) AS row_count FROM customers_clean
+UNION ALL SELECT 'sales_clean', count(*) FROM sales_clean
+UNION ALL SELECT 'after_sales_clean', count(*) FROM after_sales_clean
+UNION ALL SELECT 'customer_addresses_latest', count(*) FROM customer_addresses_latest
+UNION ALL SELECT 'sales_report', count(*) FROM report_groups
+UNION ALL SELECT 'service_report', count(*) FROM service_groups
+"""
+)
+
 REFERENCE_SQL = {
     "customers_clean": CUSTOMERS_CLEAN,
     "sales_clean": SALES_CLEAN,
@@ -513,4 +543,6 @@ REFERENCE_SQL = {
     "daily_sales_stream": DAILY_SALES,
     "service_counts_stream": SERVICE_COUNTS,
     "service_intake_hourly_stream": HOURLY_INTAKE,
+    "vehicle_owner_groups": VEHICLE_OWNER_GROUPS,
+    "datamart_refresh": DATAMART_REFRESH,
 }
