@@ -116,3 +116,15 @@ def test_restart_without_new_input_changes_nothing(spark):
     job.run(streams.parquet_stream(spark, folder, SCHEMAS["after_sales_raw"]))
     assert sorted(map(str, job.report().collect())) == first
     assert job.totals.table.versions() == versions
+
+
+def test_merging_a_batch_twice_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="kilang-state-")
+    state = streams.ticket_state(spark, root, buckets=4)
+    batch = spark.createDataFrame(TICKETS, SCHEMAS["after_sales_raw"])
+    state.merge(batch).commit()
+    first = sorted(map(str, state.current().collect()))
+    again = state.merge(batch)
+    assert again.old.count() == again.new.count()
+    again.commit()
+    assert sorted(map(str, state.current().collect())) == first
