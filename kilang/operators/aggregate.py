@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilang.functions.text import fold
+from kilang.sources.tables import ensure_checkpoint_dir
 
 
 def folded_group_totals(
@@ -60,6 +61,7 @@ def canonical_spelling(df: DataFrame, column: str, limit: int = BROADCAST_SPELLI
     on plain strings. The mapping is broadcast only after its size is counted to be within
     ``limit``; a larger one joins by shuffle. Null stays null.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     spellings = df.select(F.col(column).alias("__spelling")).filter(F.col("__spelling").isNotNull()).distinct()
     mapping = spellings.select(
         "__spelling", F.min("__spelling").over(Window.partitionBy(fold("__spelling"))).alias("__canonical")

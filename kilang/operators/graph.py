@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilang.sources.tables import ensure_checkpoint_dir
+
 # Pointer jumps per round: each lets a node adopt its label's label, halving chains again.
 JUMPS_PER_ROUND = 1
 
@@ -23,6 +25,7 @@ def connected_components(edges: DataFrame, node: str, link: str, max_iterations:
 
     Returns (node, group_id, group_size).
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).dropDuplicates().checkpoint()
     labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_iterations):

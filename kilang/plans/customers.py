@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kilang.functions.dates import period
 from kilang.functions.text import fold, strip_whitespace
 from kilang.operators.dedupe import keep_first
-from kilang.sources.tables import SCHEMAS, list_dir, table_exists
+from kilang.sources.tables import SCHEMAS, ensure_checkpoint_dir, list_dir, table_exists
 
 CUSTOMER_SCHEMA = SCHEMAS["customers_raw"]
 
@@ -163,6 +163,7 @@ class CustomerTable:
         the same rows); by default the next free number is used.
         """
         load = load if load is not None else max(self.loads(), default=0) + 1
+        ensure_checkpoint_dir(self.spark)
         new = insert_if_absent(self.read(exclude=load), intake, "id", "intake_seq")
         new = new.select(*CUSTOMER_SCHEMA.fieldNames()).checkpoint()
         added = new.count()

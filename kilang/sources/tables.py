@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,18 +68,30 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, where intermediate tables may be written."""
+    """The cluster's shared checkpoint folder, where intermediate tables may be written.
+
+    Taken from the session (``spark.checkpoint.dir``). A cluster session without one is an
+    error, since executors need a folder they all see; a local session without one gets a
+    new temporary folder of its own.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         conf = sc.getConf().get("spark.checkpoint.dir", None)
         if not conf:
-            raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its tables")
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its tables")
+            conf = tempfile.mkdtemp(prefix="kilang-checkpoints-")
         sc.setCheckpointDir(conf)
         found = sc.getCheckpointDir()
     return found
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has its folder before a job uses it."""
+    shared_dir(spark)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's tables."""
     return f"{shared_dir(spark).rstrip('/')}/kilang/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilang.operators.dedupe import keep_first
-from kilang.sources.tables import list_dir, table_exists
+from kilang.sources.tables import ensure_checkpoint_dir, list_dir, table_exists
 
 BUCKET = "__bucket"
 SOURCE = "__from_batch"
@@ -89,6 +89,7 @@ class KeyedState:
         written until ``commit()``, so a caller can publish what depends on the winners (a
         report delta) before the state moves on.
         """
+        ensure_checkpoint_dir(self.spark)
         batch = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not touched:
