@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Collation used wherever a report compares names, models, VINs or tickets the way
-# the warehouse database does: case- and accent-insensitive, trailing spaces significant.
+# Collation used wherever names, models, VINs or tickets are compared as keys:
+# case- and accent-insensitive, trailing spaces significant.
 FOLDED = "UNICODE_CI_AI"
 
 # Field texts that a CSV export writes for a missing value; they load as blank text.

@@ -2,7 +2,7 @@
 
 Each view is a lazy DataFrame. Duplicate captures are collapsed with ``keep_first``;
 string keys compare ignoring case and accents (trailing spaces count), and a missing
-capture time counts as the earliest, as in the warehouse database the views replace.
+capture time counts as the earliest, so a copy whose capture time was lost still wins.
 """
 
 from __future__ import annotations
