@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kilang.functions.numbers import parse_amount
-from kilang.functions.text import title_case
+from kilang.functions.numbers import parse_amount, to_id
+from kilang.functions.text import MISSING_TOKENS, clean_text, title_case
 
 UNSIGNED_MAX = 2**64 - 1
 
@@ -53,3 +53,36 @@ CITY_TEXT = st.text(alphabet="abcxyzABCXYZ019 '-.éÉñ\t", max_size=25)
 @given(st.lists(CITY_TEXT, min_size=20, max_size=40))
 def test_title_case_matches_python_title(spark, texts):
     assert spark_values(spark, texts, title_case) == [t.title() for t in texts]
+
+
+def id_in_python(text):
+    if text is None:
+        return None
+    try:
+        value = Decimal(text.strip(" "))
+    except ArithmeticError:
+        return None
+    if not value.is_finite() or value != value.to_integral_value():
+        return None
+    n = int(value)
+    return n if -(2**63) <= n < 2**63 else None
+
+
+ID_TEXT = st.one_of(st.none(), st.text(alphabet="0123456789.e-+ ", max_size=12))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(ID_TEXT, min_size=20, max_size=40))
+def test_ids_read_integral_numbers(spark, texts):
+    assert spark_values(spark, texts, to_id) == [id_in_python(t) for t in texts]
+
+
+# Ordinary and unusual white space: tab, line breaks, no-break and em spaces, separators.
+SPACED_TEXT = st.one_of(st.none(), st.text(alphabet="aB1 \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　NA/", max_size=12))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(SPACED_TEXT, min_size=20, max_size=40))
+def test_clean_text_matches_python_strip(spark, texts):
+    expected = ["" if t is None or t in MISSING_TOKENS else t.strip() for t in texts]
+    assert spark_values(spark, texts, clean_text) == expected
