@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kilang.functions.dates import to_event_time
 from kilang.functions.numbers import parse_amount, to_id
 from kilang.functions.text import MISSING_TOKENS, clean_text, title_case
 
@@ -86,3 +88,44 @@ SPACED_TEXT = st.one_of(st.none(), st.text(alphabet="aB1 \t\n\r\x0b\x0c\x1c\x1f\
 def test_clean_text_matches_python_strip(spark, texts):
     expected = ["" if t is None or t in MISSING_TOKENS else t.strip() for t in texts]
     assert spark_values(spark, texts, clean_text) == expected
+
+
+EVENT_TIME = re.compile(
+    r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?"
+)
+
+
+def event_time_in_python(text):
+    m = EVENT_TIME.fullmatch(text.strip()) if text is not None else None
+    if m is None:
+        return None
+    year, month, day, hour, minute, second, fraction = m.groups()
+    micros = int((fraction or "0")[:6].ljust(6, "0"))
+    try:
+        ts = dt.datetime(int(year), int(month), int(day), int(hour or 0), int(minute or 0), int(second or 0), micros)
+    except ValueError:
+        return None
+    return ts + dt.timedelta(microseconds=500 - (micros + 500) % 1000)
+
+
+def _stamp(parts):
+    year, month, day, sep, hour, minute, second, fraction, zone = parts
+    text = f"{year:04d}-{month:02d}-{day:02d}"
+    if hour is not None:
+        text += f"{sep}{hour:02d}:{minute:02d}"
+        if second is not None:
+            text += f":{second:02d}" + (f".{fraction}" if fraction else "")
+    return text + zone
+
+
+STAMPS = st.tuples(
+    st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32), st.sampled_from([" ", "T", "/"]),
+    st.one_of(st.none(), st.integers(0, 25)), st.integers(0, 59), st.one_of(st.none(), st.integers(0, 60)),
+    st.text(alphabet="0123456789", max_size=7), st.sampled_from(["", "Z", "+07:00", "-0300", "zz"]),
+).map(_stamp)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(STAMPS, st.just("zz"), st.none()), min_size=20, max_size=40))
+def test_event_times_follow_the_iso_rule(spark, texts):
+    assert spark_values(spark, texts, to_event_time) == [event_time_in_python(t) for t in texts]
