@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kilang.functions.dates import to_event_time
+from kilang.functions.dates import parse_dob, to_event_time
 from kilang.functions.numbers import parse_amount, to_id
 from kilang.functions.text import MISSING_TOKENS, clean_text, title_case
 
@@ -129,3 +129,45 @@ STAMPS = st.tuples(
 @given(st.lists(st.one_of(STAMPS, st.just("zz"), st.none()), min_size=20, max_size=40))
 def test_event_times_follow_the_iso_rule(spark, texts):
     assert spark_values(spark, texts, to_event_time) == [event_time_in_python(t) for t in texts]
+
+
+DOB_FORMS_IN_PYTHON = (
+    (re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})"), (0, 1, 2)),
+    (re.compile(r"(\d{4})/(\d{1,2})/(\d{1,2})"), (0, 1, 2)),
+    (re.compile(r"(\d{1,2})/(\d{1,2})/(\d{4})"), (2, 1, 0)),
+)
+
+
+def dob_in_python(text):
+    if text is None:
+        return None
+    text = text.strip(" ")
+    for i, (pattern, order) in enumerate(DOB_FORMS_IN_PYTHON):
+        m = pattern.fullmatch(text)
+        if not m:
+            continue
+        parts = [int(g) for g in m.groups()]
+        try:
+            day = dt.date(parts[order[0]], parts[order[1]], parts[order[2]])
+        except ValueError:
+            continue
+        return None if i == 0 and day == dt.date(1900, 1, 1) else day
+    return None
+
+
+def _dob(parts):
+    form, year, month, day, pad = parts
+    text = [f"{year}-{month}-{day}", f"{year}/{month}/{day}", f"{day}/{month}/{year}", f"{year}{month}{day}"][form]
+    return pad + text
+
+
+DOBS = st.tuples(
+    st.integers(0, 3), st.sampled_from([1900, 1990, 2000, 95, 12001]), st.integers(0, 13), st.integers(0, 32),
+    st.sampled_from(["", " ", "  ", "\t"]),
+).map(_dob)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(DOBS, st.just("1900-01-01"), st.just("01/01/1900"), st.none()), min_size=20, max_size=40))
+def test_birth_dates_follow_the_three_forms(spark, texts):
+    assert spark_values(spark, texts, parse_dob) == [dob_in_python(t) for t in texts]
