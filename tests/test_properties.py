@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import unicodedata
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from kilang.functions.dates import parse_dob, to_event_time
 from kilang.functions.numbers import parse_amount, to_id
 from kilang.functions.text import MISSING_TOKENS, clean_text, title_case
+from kilang.plans import views
+from kilang.sources.tables import SCHEMAS
 
 UNSIGNED_MAX = 2**64 - 1
 
@@ -171,3 +174,48 @@ DOBS = st.tuples(
 @given(st.lists(st.one_of(DOBS, st.just("1900-01-01"), st.just("01/01/1900"), st.none()), min_size=20, max_size=40))
 def test_birth_dates_follow_the_three_forms(spark, texts):
     assert spark_values(spark, texts, parse_dob) == [dob_in_python(t) for t in texts]
+
+
+def _fold_in_python(text):
+    if text is None:
+        return None
+    decomposed = unicodedata.normalize("NFD", text)
+    return "".join(c for c in decomposed if not unicodedata.combining(c)).upper()
+
+
+def _order_key(row):
+    vin, _, model, _, price, created = row
+    return (created is not None, created or dt.datetime.min, vin is not None, vin or "", model is not None,
+            model or "", price is not None, price or "")
+
+
+def sales_clean_in_python(rows):
+    groups = {}
+    for row in rows:
+        vin, customer, model, day, price, _ = row
+        key = (_fold_in_python(vin), customer, _fold_in_python(model), day, _fold_in_python(price))
+        groups.setdefault(key, []).append(row)
+    out = []
+    for members in groups.values():
+        vin, customer, model, day, price, created = min(members, key=_order_key)
+        out.append((vin, customer, model, day, amount_in_python(price), created))
+    return out
+
+
+# Made-up raw sales: spellings differing in case and accents, null keys and null capture times.
+RAW_SALES = st.tuples(
+    st.sampled_from(["V1", "v1", "V2", None]),
+    st.sampled_from([1, 2, None]),
+    st.sampled_from(["RAIZA", "raiza", "Raizá", "RAIZA ", None]),
+    st.sampled_from([dt.date(2025, 1, 1), None]),
+    st.sampled_from(["1.000", "1000", "Rp 1.000", None]),
+    st.sampled_from([dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 1, 9), None]),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(RAW_SALES, min_size=5, max_size=40))
+def test_sales_clean_matches_grouping_in_python(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMAS["sales_raw"])
+    got = sorted(map(str, (tuple(r) for r in views.sales_clean(df).collect())))
+    assert got == sorted(map(str, sales_clean_in_python(rows)))
