@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kilang.functions.dates import parse_dob, to_event_time
 from kilang.functions.numbers import parse_amount, to_id
 from kilang.functions.text import MISSING_TOKENS, clean_text, title_case
-from kilang.plans import views
+from kilang.plans import addresses, views
 from kilang.sources.tables import SCHEMAS
 
 UNSIGNED_MAX = 2**64 - 1
@@ -219,3 +219,27 @@ def test_sales_clean_matches_grouping_in_python(spark, rows):
     df = spark.createDataFrame(rows, SCHEMAS["sales_raw"])
     got = sorted(map(str, (tuple(r) for r in views.sales_clean(df).collect())))
     assert got == sorted(map(str, sales_clean_in_python(rows)))
+
+
+# Made-up address history: a few ids, ties on creation time, late versions and repeated loads.
+HISTORY_ROWS = st.tuples(
+    st.integers(1, 4),
+    st.integers(1, 3),
+    st.sampled_from(["Jl A", "Jl B", ""]),
+    st.sampled_from([dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)]),
+    st.sampled_from(["a.csv", "b.csv"]),
+    st.sampled_from([dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1)]),
+).map(lambda t: (t[0], t[1], t[2], "Kota", "Prov", t[3], t[4], t[5]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(HISTORY_ROWS, min_size=1, max_size=30, unique=True))
+def test_curated_rebuild_keeps_the_latest_version(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMAS["address_history"])
+    got = {r["id"]: (r["created_at"], r["updated_at"]) for r in addresses.curated_from_history(df).collect()}
+    expected = {}
+    for row in rows:
+        key = (row[5], row[7], row[6])
+        if row[0] not in expected or key > expected[row[0]]:
+            expected[row[0]] = key
+    assert got == {i: (k[0], k[1]) for i, k in expected.items()}
