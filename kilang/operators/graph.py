@@ -1,52 +1,70 @@
-"""Connected components over a bipartite graph, as iterated joins and aggregates."""
+"""Connected components as iterated joins and aggregates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilang.sources.tables import ensure_checkpoint_dir
+from kilang.sources.tables import scratch_dir
 
-# Pointer jumps per round: each lets a node adopt its label's label, halving chains again.
-JUMPS_PER_ROUND = 1
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_dir(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def connected_components(edges: DataFrame, node: str, link: str, max_iterations: int = 100) -> DataFrame:
-    """Label each ``node`` with the smallest node id of its component.
 
-    ``edges`` holds (node, link) pairs: two nodes are connected when they share a link value
-    (customers sharing a vehicle). Each round spreads the smallest label through every link
-    and then lets each node jump to its label's label (``JUMPS_PER_ROUND`` times), which
-    halves long chains at each jump. Labels only
-    decrease, so the loop stops when a round changes nothing. The distinct edges and every
-    round's labels are checkpointed to the shared checkpoint folder: the edges are computed
-    once instead of once per round, the plan stays short, and a lost executor recomputes one
-    round rather than all of them.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
-    Returns (node, group_id, group_size).
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them; edges run from large to small."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every node of the links ``a``-``b`` with the smallest node of its component.
+
+    Alternates large-star and small-star steps until the links no longer change; they then form
+    one star per component around its smallest node. The rounds needed grow with the logarithm
+    of the longest chain, not its length, and no step makes more links than it was given. Each
+    round is written to the shared checkpoint folder. Self-links give single nodes; links with
+    a null end are ignored. Returns (node, component).
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).dropDuplicates().checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_iterations):
-        link_min = pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        spread = pairs.join(link_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        stepped = labels.join(spread, "n", "left").select(
-            "n",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-        )
-        jumped = stepped
-        for _ in range(JUMPS_PER_ROUND):
-            targets = jumped.select(F.col("n").alias("label"), F.col("label").alias("jl"))
-            jumped = jumped.join(targets, "label", "left").select(
-                "n", "old", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
-            )
-        jumped = jumped.checkpoint()
-        labels = jumped.select("n", "label")
-        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
+    given = _stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct())
+    links = given.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    before = None
+    while True:
+        links = _stored(_small_star(_large_star(links)))
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
+        before = now
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component")
+    )
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
+    """Group the ``node`` values that are connected through shared ``link`` values.
+
+    ``edges`` holds (node, link) pairs, such as customers and the vehicles they share. Every
+    node of a link value is tied to the smallest one, so a link value shared by many nodes adds
+    as many ties as it has nodes. Returns (node, group_id, group_size), where ``group_id`` is the
+    smallest node of the component.
+    """
+    pairs = _stored(edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct())
+    first = pairs.filter("k IS NOT NULL").groupBy("k").agg(F.min("n").alias("m"))
+    ties = pairs.join(first, "k", "left").select("n", F.coalesce("m", "n").alias("m"))
+    labels = _stored(components(ties, "n", "m"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias(node), F.col("component").alias("group_id"), F.col("group_size").cast("bigint")
     )
