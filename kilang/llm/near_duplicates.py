@@ -34,6 +34,8 @@ PERCENT = 75
 COUNT_BITS = 20
 RANGES = 64
 PART_ROWS = 100_000
+BATCH_ROWS = 1000
+WANTED_BUCKETS = 1 << 21
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,6 +54,10 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
     return np.unique(keys ^ (keys >> np.uint64(32)))
 
 
+def _signature(keys: np.ndarray) -> bytes:
+    return hashlib.blake2b(keys.tobytes(), digest_size=16).digest()
+
+
 def _bucket(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
@@ -62,7 +68,7 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Batches of (doc_id, words) with the shingle keys of each row."""
-    for batch in batches:
+    for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
         words = batch.column(batch.num_columns - 1)
         flat = pc.list_flatten(words).to_numpy(zero_copy_only=False).view(np.uint64)
         stops = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
@@ -84,7 +90,7 @@ def shingle_sizes(docs: DataFrame) -> DataFrame:
             kind = batch.column(0).type
             for keys in sets:
                 np.add.at(counts, _bucket(keys), 1)
-            digests = [hashlib.blake2b(keys.tobytes(), digest_size=16).digest() for keys in sets]
+            digests = list(map(_signature, sets))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
                 names=schema.names,
@@ -125,13 +131,15 @@ def _leading_shingles(docs: DataFrame, counts) -> DataFrame:
     """The rarest quarter of each document's shingles, enough that any partner shares one.
 
     Returns key, part, doc, n and place. Shingles of many documents are spread over several
-    ``part`` numbers, by which rows are shuffled.
+    ``part`` numbers, by which rows are shuffled. Of equal sets in one task only the first is
+    given; the caller ties the others to it.
     """
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = counts.value
+        known, seen = counts.value, set()
         for batch, sets in _documents(batches):
-            ids = batch.column(0).to_numpy()
+            new = [at for at, keys in enumerate(sets) if (x := _signature(keys)) not in seen and not seen.add(x)]
+            ids, sets = batch.column(0).to_numpy()[new], [sets[at] for at in new]
             keys, places, parts = [], [], []
             for doc, own in zip(ids.tolist(), sets):
                 found = known[_bucket(own)]
@@ -275,13 +283,20 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     counts = spark.sparkContext.broadcast(_total_counts(sizes.filter("n < 0")))
     sizes = sizes.filter("n >= 0")
     copies = stored(
-        sizes.filter("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first")), "distinct-sets"
+        sizes.filter("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")),
+        "distinct-sets",
+    )
+    shared = _drop_single(_leading_shingles(docs, counts), counts)
+    repeats = sizes.join(copies.filter("copies > 1"), "signature").filter("doc_id != first").select("doc_id", "first")
+    shared = stored(
+        stored(shared, "leading-shingles").join(repeats, F.col("doc") == F.col("doc_id"), "left")
+        .withColumn("doc", F.coalesce("first", "doc")).drop("doc_id", "first").distinct(),
+        "shared-shingles",
     )
-    firsts = copies.select(F.col("first").alias("doc_id"))
-    leading = _leading_shingles(docs.join(firsts, "doc_id", "left_semi"), counts)
-    shared = stored(_drop_single(leading, counts), "shared-shingles")
-    wanted = shared.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
+    # A filter of fixed size: it lets every wanted document through, and a few others.
+    bucket = lambda doc: F.pmod(F.xxhash64(doc), F.lit(WANTED_BUCKETS)).alias("bucket")
+    wanted = stored(shared.select(bucket("doc")).distinct(), "wanted-sets")
+    sets = stored(_sets(docs.join(F.broadcast(wanted), bucket("doc_id") == wanted["bucket"], "left_semi")), "sets")
 
     links = spark.createDataFrame([], "doc bigint, doc2 bigint")
     labels = components(links, "doc", "doc2")
