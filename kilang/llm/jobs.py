@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilang.llm import boilerplate, bpe, mixing, near_duplicates, quality
+from kilang.llm import boilerplate, bpe, main_text, mixing, near_duplicates, quality, vantage_points
 from kilang.llm.common import words
 from kilang.sources.tables import table_path
 
@@ -52,3 +52,15 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return vantage_points.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
