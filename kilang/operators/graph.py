@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilang.sources.tables import scratch_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from kilang.sources.tables import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -37,11 +31,11 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     round is written to the shared checkpoint folder. Self-links give single nodes; links with
     a null end are ignored. Returns (node, component).
     """
-    given = _stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct())
+    given = stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct(), "links")
     links = given.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     before = None
     while True:
-        links = _stored(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)), "stars")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
             break
@@ -60,10 +54,10 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     as many ties as it has nodes. Returns (node, group_id, group_size), where ``group_id`` is the
     smallest node of the component.
     """
-    pairs = _stored(edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct())
+    pairs = stored(edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct(), "pairs")
     first = pairs.filter("k IS NOT NULL").groupBy("k").agg(F.min("n").alias("m"))
     ties = pairs.join(first, "k", "left").select("n", F.coalesce("m", "n").alias("m"))
-    labels = _stored(components(ties, "n", "m"))
+    labels = stored(components(ties, "n", "m"), "labels")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias(node), F.col("component").alias("group_id"), F.col("group_size").cast("bigint")

@@ -97,6 +97,27 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/kilang/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    The plan restarts from the files, so a lost executor repeats one step, and the planner
+    knows the table's real size when it chooses between broadcasting and shuffling. Nothing
+    reads the step's shuffle files again, so Spark is told to drop them when it is done.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Snapshots:
     """A table kept as numbered complete versions: ``<root>/v=<n>/``.
 
