@@ -1,26 +1,13 @@
-"""Small pieces the corpus operators share: words of a text, stored intermediate tables."""
+"""Words of a text, as the corpus operators count them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kilang.sources.tables import scratch_dir
-
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for an empty or null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and read it back.
-
-    The plan restarts from the files, so a lost executor repeats one step, and the planner
-    knows the table's real size when it chooses between broadcasting and shuffling.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilang.llm.common import WORD_BREAK, stored
+from kilang.llm.common import WORD_BREAK
 from kilang.operators.graph import components
+from kilang.sources.tables import stored
 
 SHINGLE = 5
 PERCENT = 75
