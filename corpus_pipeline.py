@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilang.llm import boilerplate, bpe, mixing, near_duplicates, quality
-from kilang.llm.common import stored, words
-from kilang.sources.tables import table_path
+from kilang.llm.common import words
+from kilang.sources.tables import stored, table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
