@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilang.llm import boilerplate, bpe, main_text, mixing, near_duplicates, quality, vantage_points
+from kilang.llm import boilerplate, bpe, main_text, mixing, near_duplicates, quality, surrogates, vantage_points
 from kilang.llm.common import words
 from kilang.sources.tables import table_path
 
@@ -64,3 +64,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = main_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "local key") -> DataFrame:
+    """Every document with surrogates in place of personal data; give a secret ``key`` in production."""
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), key)
