@@ -55,6 +55,17 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
     return np.unique(keys ^ (keys >> np.uint64(32)))
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The leading 40 bits of each key, which tell the shingles of two documents apart."""
+    short = keys >> np.uint64(24)
+    return short.astype(np.uint32).tobytes() + (short >> np.uint64(32)).astype(np.uint8).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = len(data) // 5
+    return np.frombuffer(data, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32) | np.frombuffer(data, np.uint32, n)
+
+
 def _signature(keys: np.ndarray) -> bytes:
     return hashlib.blake2b(keys.tobytes(), digest_size=16).digest()
 
@@ -186,7 +197,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                 for keys in sets
             ]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([keys.tobytes() for keys in sets], pa.binary()),
+                batch.column(0), pa.array(map(_packed, sets), pa.binary()),
                 pa.array(spread, pa.binary()),
             ], names=["doc", "keys", "spread"])
 
@@ -208,7 +219,7 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two whole sets have at least ``PERCENT`` of their union in common."""
     found = []
     for left, right in zip(a, b):
-        x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+        x, y = _unpacked(left), _unpacked(right)
         at = np.minimum(np.searchsorted(x, y), len(x) - 1)
         common = int((x[at] == y).sum())
         found.append(100 * common >= PERCENT * (len(x) + len(y) - common))
@@ -242,15 +253,18 @@ def _neighbour_pairs(open_rows: DataFrame, order: Column) -> DataFrame:
 
 
 def _all_pairs(open_rows: DataFrame) -> DataFrame:
-    """Every pair of documents that share a shingle and lie in different components."""
+    """Every pair of documents that share a shingle and lie in different components, found at the first one."""
+    leads = open_rows.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("place", "key"))).alias("lead"))
+    rows = open_rows.drop("part").join(leads.select("doc", F.col("lead.key").alias("lead")), "doc")
     groups = open_rows.select("key", "component").distinct()
     other = groups.withColumnRenamed("component", "component2")
     crossing = groups.join(other, "key").filter("component < component2")
-    second = open_rows.select(
-        "key", *[F.col(name).alias(f"{name}2") for name in ("component", "doc", "n", "place")]
+    second = rows.select(
+        "key", *[F.col(name).alias(f"{name}2") for name in ("component", "doc", "n", "place", "lead")]
     )
-    pairs = crossing.join(open_rows.drop("part"), ["key", "component"]).join(second, ["key", "component2"])
-    return pairs.filter(_in_reach()).select(
+    pairs = crossing.join(rows, ["key", "component"]).join(second, ["key", "component2"])
+    first = F.element_at(F.array_intersect("lead", "lead2"), 1) == F.col("key")
+    return pairs.filter(_in_reach() & first).select(
         F.least("doc", "doc2").alias("doc"), F.greatest("doc", "doc2").alias("doc2")
     ).distinct()
 
@@ -307,12 +321,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         if _crossing_count(open_rows) <= 2 * open_rows.count():
             break
         order = F.xxhash64(F.lit(turn), "doc") if turn else F.col("n")
-        found = stored(_verified(_neighbour_pairs(open_rows, order), sets), "links")
-        if found.isEmpty():
-            break
+        pairs = stored(_neighbour_pairs(open_rows, order), "neighbours")
+        found = stored(_verified(pairs, sets), "links")
         links = links.union(found)
         labels = stored(components(links, "doc", "doc2"), "labels")
         turn += 1
+        if 100 * found.count() <= pairs.count():  # what is left hardly links: compare all of it
+            open_rows = stored(_open_rows(shared, labels), "open-shingles")
+            break
     links = links.union(_verified(_all_pairs(open_rows), sets))
     labels = stored(components(links, "doc", "doc2"), "labels")
 
