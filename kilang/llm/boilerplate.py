@@ -68,4 +68,5 @@ def drop_frequent_lines(
         "n_dropped": F.col("n_lines") - F.size("_left"),
         text: F.when(F.size("_left") == F.col("n_lines"), F.col(text)).otherwise(F.array_join("_left.line", "\n")),
     })
-    return out.select(*pages.columns, "n_lines", "n_dropped")
+    others = [name for name in pages.columns if name not in ("n_lines", "n_dropped")]
+    return out.select(*others, "n_lines", "n_dropped")

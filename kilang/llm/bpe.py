@@ -296,7 +296,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     tokens. Rows are independent, so repeated rows and other columns pass through unchanged.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    others = [name for name in docs.columns if name != text]
+    others = [name for name in docs.columns if name not in (text, "token_ids", "token_ends")]
     schema = T.StructType([docs.schema[name] for name in others])
     schema = schema.add("token_ids", T.ArrayType(T.IntegerType())).add("token_ends", T.ArrayType(T.IntegerType()))
 

@@ -200,7 +200,7 @@ def extract(pages: DataFrame, model: Model | None = None, html: str = "html") ->
     independent and other columns pass through. The default model is fitted to ``TRAINING_PAGES`` pages.
     """
     learned = model or fit(labelled_pages(TRAINING_PAGES))
-    others = [name for name in pages.columns if name != html]
+    others = [name for name in pages.columns if name not in (html, "text")]
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

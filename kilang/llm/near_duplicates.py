@@ -204,7 +204,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     return _hashed(docs).mapInArrow(whole, "doc bigint, keys binary, spread binary")
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _may_reach(a: pd.Series, b: pd.Series) -> pd.Series:
     """Suffix filter: shingles in common are at most the smaller count of each hash range."""
     left = np.frombuffer(b"".join(a), np.int32).reshape(-1, RANGES)
@@ -214,7 +214,7 @@ def _may_reach(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(100 * common >= PERCENT * (total - common))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two whole sets have at least ``PERCENT`` of their union in common."""
     found = []

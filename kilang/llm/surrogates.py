@@ -125,4 +125,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return out.withColumns({
         "text": F.when(F.size("_found") > 0, text).otherwise(F.col("text")),
         "n_replaced": F.coalesce(F.size("_found"), F.lit(0)),
-    }).select(*docs.columns, "n_replaced")
+    }).select(*[name for name in docs.columns if name != "n_replaced"], "n_replaced")
