@@ -14,21 +14,42 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _as_number(c: Column) -> Column:
-    # Exact decimal reading of trimmed text; accepts '7', ' 7 ', '7.0' and '1e3'.
-    return F.trim(c).try_cast("decimal(38,18)")
+def _read_number(c: Column) -> tuple[Column, Column, Column, Column]:
+    """Whether text is a number, its digits without leading zeros, how many are fraction, and if any of those count.
+
+    Works on the digits and the exponent, so no precision is lost; accepts '7', ' 7 ', '7.0' and '1e3'.
+    """
+    text = F.trim(c)
+    is_number = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    whole, fraction = F.regexp_extract(text, r"^[+-]?(\d*)", 1), F.regexp_extract(text, r"\.(\d*)", 1)
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)$", 1)
+    beyond = F.when(exponent.startswith("-"), F.lit(-(10**6))).otherwise(F.lit(10**6))  # too long for any integer
+    exponent = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), beyond))
+    places = F.length(fraction) - exponent
+    kept = F.greatest(F.length(digits) - places, F.lit(0))
+    counts = (digits != "") & (places > 0) & (
+        (places > F.length(digits)) | F.substring(digits, kept + 1, F.length(digits)).rlike("[1-9]")
+    )
+    return is_number, digits, places, counts
 
 
 def to_id(c: Column | str) -> Column:
     """Text that reads as an integral number becomes a BIGINT; anything else is null."""
-    n = _as_number(_col(c))
-    return F.when(n == F.floor(n), n.try_cast("bigint"))
+    text = _col(c)
+    is_number, digits, places, counts = _read_number(text)
+    whole = F.when(places > 0, F.substring(digits, F.lit(1), F.length(digits) - places)).otherwise(
+        F.concat(digits, F.repeat(F.lit("0"), F.least(-places, F.lit(20))))
+    )
+    sign = F.when(F.trim(text).startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    value = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(F.concat(sign, whole).try_cast("bigint"))
+    return F.when(is_number & ~counts, value)
 
 
 def is_fractional(c: Column | str) -> Column:
     """True when text reads as a number with a non-zero fraction, such as '7.5'."""
-    n = _as_number(_col(c))
-    return F.coalesce(n != F.floor(n), F.lit(False))
+    is_number, _, _, counts = _read_number(_col(c))
+    return F.coalesce(is_number & counts, F.lit(False))
 
 
 def parse_amount(c: Column | str, thousands: str = ".") -> Column:

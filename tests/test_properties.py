@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kilang.functions.dates import parse_dob, to_event_time
-from kilang.functions.numbers import parse_amount, to_id
+from kilang.functions.numbers import is_fractional, parse_amount, to_id
 from kilang.functions.text import MISSING_TOKENS, clean_text, title_case
 from kilang.plans import addresses, views
 from kilang.sources.tables import SCHEMAS
@@ -77,13 +77,18 @@ def id_in_python(text):
 ID_TEXT = st.one_of(st.none(), st.text(alphabet="0123456789.e-+ ", max_size=12))
 
 
-@pytest.mark.xfail(reason="a tiny exponent such as '1e-20' rounds to 0 through the decimal reading", strict=False)
 @settings(max_examples=15, deadline=None)
 @given(st.lists(ID_TEXT, min_size=20, max_size=40))
 def test_ids_read_integral_numbers(spark, texts):
     assert spark_values(spark, texts, to_id) == [id_in_python(t) for t in texts]
 
 
+def test_ids_with_extreme_exponents_and_fractions(spark):
+    texts = ["1e-20", "0e99", "7.0000000000000000001", "7.0000000000000000000", "70e-1", "1e99999999999", "-5", "9223372036854775808"]
+    assert spark_values(spark, texts, to_id) == [None, 0, None, 7, 7, None, -5, None]
+    assert spark_values(spark, texts, is_fractional) == [True, False, True, False, False, False, False, False]
+
+
 # Ordinary and unusual white space: tab, line breaks, no-break and em spaces, separators.
 SPACED_TEXT = st.one_of(st.none(), st.text(alphabet="aB1 \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　NA/", max_size=12))
 
