@@ -253,18 +253,17 @@ def _neighbour_pairs(open_rows: DataFrame, order: Column) -> DataFrame:
 
 
 def _all_pairs(open_rows: DataFrame) -> DataFrame:
-    """Every pair of documents that share a shingle and lie in different components, found at the first one."""
-    leads = open_rows.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("place", "key"))).alias("lead"))
-    rows = open_rows.drop("part").join(leads.select("doc", F.col("lead.key").alias("lead")), "doc")
+    """Every pair of documents that share a shingle and lie in different components."""
     groups = open_rows.select("key", "component").distinct()
     other = groups.withColumnRenamed("component", "component2")
     crossing = groups.join(other, "key").filter("component < component2")
-    second = rows.select(
-        "key", *[F.col(name).alias(f"{name}2") for name in ("component", "doc", "n", "place", "lead")]
+    second = open_rows.select(
+        "key", *[F.col(name).alias(f"{name}2") for name in ("component", "doc", "n", "place")]
     )
-    pairs = crossing.join(rows, ["key", "component"]).join(second, ["key", "component2"])
-    first = F.element_at(F.array_intersect("lead", "lead2"), 1) == F.col("key")
-    return pairs.filter(_in_reach() & first).select(
+    pairs = crossing.join(open_rows.drop("part"), ["key", "component"]).join(second, ["key", "component2"])
+    # At the first shingle a similar pair shares, all rarer ones of both lie outside the common part.
+    apart = (100 + PERCENT) * (F.col("place") + F.col("place2")) <= (100 - PERCENT) * (F.col("n") + F.col("n2"))
+    return pairs.filter(_in_reach() & apart).select(
         F.least("doc", "doc2").alias("doc"), F.greatest("doc", "doc2").alias("doc2")
     ).distinct()
 
