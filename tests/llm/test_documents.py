@@ -55,6 +55,17 @@ def test_frequent_lines_go_and_rows_stay(spark):
     assert texts == {i: f"{prose(i)}\n" for i in range(20)} | {20: None, 21: "Home | Login"}
 
 
+def test_near_copies_keep_their_lines(spark):
+    rows = [(i, f"Home | Login\n{prose(i)}", "site") for i in range(60)]
+    for i in range(60, 100):  # near copies of one page, each with two words changed
+        lines = [prose(1000 + at, 20).split() for at in range(10)]
+        for at in (i % 10, i // 10):
+            lines[at][i % 20] = f"changed{i}"
+        rows.append((i, "\n".join(["Home | Login", *map(" ".join, lines)]), "site"))
+    got = boilerplate.drop_frequent_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: text.split("\n", 1)[1] for i, text, _ in rows}
+
+
 def test_mix_reaches_targets(docs):
     counts = mixing.mix_counts(docs, F.size(words(F.col("text")))).collect()
     assert len(counts) == docs.select("doc_id").distinct().count()
