@@ -9,7 +9,7 @@ from kilang.llm.common import words
 from kilang.sources.tables import stored
 
 MAX_RATIO = 0.07
-MIN_PAGES = 5
+MIN_PAGES = 2
 RUN = 5
 SKETCH = 32
 SAME_PERCENT = 75

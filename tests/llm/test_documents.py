@@ -66,6 +66,12 @@ def test_near_copies_keep_their_lines(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: text.split("\n", 1)[1] for i, text, _ in rows}
 
 
+def test_small_sites_lose_their_menu(spark):
+    rows = [(i, f"Home | Login\n{prose(i)}", "four pages") for i in range(4)] + [(4, "Home | Login\nhello", "one page")]
+    got = boilerplate.drop_frequent_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: prose(i) for i in range(4)} | {4: rows[4][1]}
+
+
 def test_mix_reaches_targets(docs):
     counts = mixing.mix_counts(docs, F.size(words(F.col("text")))).collect()
     assert len(counts) == docs.select("doc_id").distinct().count()
