@@ -10,6 +10,8 @@ real entity are drawn again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,52 +28,88 @@ KINDS = {
 }
 ANY = "(?U)" + "|".join(KINDS.values())
 
-# Characters that may stand for each other.
-LIKE = ("0123456789", "aeiou", "bcdfghklmnprstvz", "áéíóú", "àèìòù", "äöü", "аеиоу", "бвгдзклмнпрст")
-HEX = ("0123456789", "abcdef", "ABCDEF")
+# Characters that may stand for each other; other letters become Latin consonants, other digits 0 to 9.
+LIKE = (
+    "0123456789", "bcdfghjklmnpqrstvwxyz", "aeiou", "áéíóú", "àèìòù", "äöü", "âêîôû",
+    "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
+)
+HEX = ("0123456789", "abcdef")
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-689]\d\d)?"
 
 
-def _replaced(text: Column, seed: Column, like: tuple[str, ...], kept_end: int = 0) -> Column:
-    """Replace each character but the last ``kept_end`` by one of its group that the digest of ``seed`` picks."""
-    digest = F.sha2(seed, 512)
+def _replaced(text: Column, seed: Column, like: tuple[str, ...]) -> Column:
+    """Replace each letter and digit by one of its group that the digest of ``seed`` picks."""
+    groups = [own for group in like for own in dict.fromkeys((group, group.upper()))]
+    known = "".join(groups)
+    starts = F.lit([known.index(own) for own in groups for _ in own])
+    sizes = F.lit([len(own) for own in groups for _ in own])
 
-    def pick(char: Column, at: Column) -> Column:
+    def pick(digest: Column, char: Column, at: Column) -> Column:
         number = F.conv(F.substring(digest, at % 63 * 2 + 1, F.lit(2)), 16, 10).cast("int")
-        out = char
-        for group in like:
-            for own in dict.fromkeys((group, group.upper())):
-                out = F.when(
-                    F.instr(F.lit(own), char) > 0, F.substring(F.lit(own), number % len(own) + 1, F.lit(1))
-                ).otherwise(out)
-        return F.when((char == "") | (at >= F.length(text) - kept_end), char).otherwise(out)
-
-    return F.array_join(F.transform(F.split(text, ""), pick), "")
-
-
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of one entity; upper and lower case of one entity are replaced alike."""
-    seed = lambda part: F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(part))
-    last = F.regexp_extract(entity, r"\.\w+$", 0)
-    address = F.substring(entity, F.lit(1), F.length(entity) - F.length(last))
-    octets = F.transform(F.split(entity, r"\."), lambda part, at: F.when(
-        F.length(part) == 3, 100 + F.pmod(F.xxhash64(seed(entity), at), F.lit(156))
-    ).when(F.length(part) == 2, 10 + F.pmod(F.xxhash64(seed(entity), at), F.lit(90))).otherwise(
-        F.pmod(F.xxhash64(seed(entity), at), F.lit(10))
-    ).cast("string"))
-    country = F.regexp_extract(entity, r"^\+\d+", 0)
-    number = F.substring(entity, F.length(country) + 1, F.length(entity))
-    title = F.substring_index(entity, " ", 1)
-    names = F.transform(
-        F.split(F.substring(entity, F.length(title) + 2, F.length(entity)), " "),
-        lambda name: _replaced(name, seed(name), LIKE, kept_end=1),
+        other = F.when(char.rlike(r"\p{Nd}"), F.lit("0")).when(char.rlike(r"\p{Lu}"), F.lit("B")).when(
+            char.rlike(r"\p{L}"), F.lit("b")
+        )
+        place = F.instr(F.lit(known), F.when(F.instr(F.lit(known), char) > 0, char).otherwise(other)) - 1
+        new = F.substring(F.lit(known), F.get(starts, place) + number % F.get(sizes, place) + 1, F.lit(1))
+        return F.when(char == "", char).otherwise(F.coalesce(new, char))
+
+    digests = F.array(F.sha2(seed, 512))
+    return F.array_join(F.flatten(F.transform(
+        digests, lambda digest: F.transform(F.split(text, ""), lambda char, at: pick(digest, char, at))
+    )), "")
+
+
+def parts(entity: Column) -> Column:
+    """What is replaced in an entity: each name, the digits of a number, an address without its top-level domain."""
+    return (
+        F.when(F.instr(entity, "@") > 0, F.array(F.regexp_replace(entity, r"(?U)\.\w+$", "")))
+        .when(entity.startswith("+"), F.array(F.concat(F.lit("+"), F.regexp_replace(entity, r"(?U)\D", ""))))
+        .when(entity.rlike(r"(?U)^[\d -]+$"), F.array(F.regexp_replace(entity, r"(?U)\D", "")))
+        .when(entity.rlike(r"(?U)^[\d.]+$|^[0-9a-fA-F]{40}$"), F.array(entity))
+        .otherwise(F.slice(F.split(entity, " "), 2, 2))
     )
+
+
+def replacement(part: Column, key: str, attempt: Column) -> Column:
+    """The replacement of one part; upper and lower case are replaced alike.
+
+    The first two attempts keep the length. Each later one is a character longer, or takes any number up to 255
+    in IP addresses, so that free replacements never run out.
+    """
+    seed = F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(part))
+    wider = F.substring(F.sha2(F.concat(seed, F.lit("|wider")), 512), F.lit(1), F.greatest(attempt - 1, F.lit(0)))
+    digits, letters = F.translate(wider, "abcdef", "012345"), F.translate(wider, "0123456789abcdef", "aeiouaeioulmnrst")
+    octets = F.transform(F.split(part, r"\."), lambda own, at: F.when(
+        attempt > 1, F.pmod(F.xxhash64(seed, at), F.lit(256))
+    ).when(F.length(own) == 3, 100 + F.pmod(F.xxhash64(seed, at), F.lit(156))).when(
+        F.length(own) == 2, 10 + F.pmod(F.xxhash64(seed, at), F.lit(90))
+    ).otherwise(F.pmod(F.xxhash64(seed, at), F.lit(10))).cast("string"))
+    country = F.regexp_extract(part, COUNTRY, 0)
+    number = F.substring(part, F.length(country) + 1, F.length(part))
+    return (
+        F.when(F.instr(part, "@") > 0, F.concat(_replaced(part, seed, LIKE), digits))
+        .when(part.startswith("+"), F.concat(country, _replaced(number, seed, LIKE), digits))
+        .when(part.rlike(r"(?U)^\d+(\.\d+){3}$"), F.array_join(octets, "."))
+        .when(part.rlike(r"^[0-9a-fA-F]{40}$"), F.concat(_replaced(part, seed, HEX), digits))
+        .when(part.rlike(r"(?U)^\d+$"), F.concat(_replaced(part, seed, LIKE), digits))
+        .otherwise(F.concat(
+            _replaced(F.substring(part, F.lit(1), F.length(part) - 1), seed, LIKE), letters, F.right(part, F.lit(1))
+        ))
+    )
+
+
+def surrogate(entity: Column, key: str, attempt: Callable[[Column], Column]) -> Column:
+    """``entity`` as written, with its parts replaced; ``attempt`` gives the attempt to use for a part."""
+    new = F.transform(parts(entity), lambda part: replacement(part, key, attempt(part)))
+    digits = F.split(F.regexp_replace(F.get(new, F.lit(0)), r"^\+", ""), "")
+    number = F.zip_with(F.split(entity, r"(?U)\d"), digits, lambda between, digit: F.concat(
+        F.coalesce(between, F.lit("")), F.coalesce(digit, F.lit(""))
+    ))
     return (
-        F.when(F.instr(entity, "@") > 0, F.concat(_replaced(address, seed(entity), LIKE), last))
-        .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array_join(octets, "."))
-        .when(entity.startswith("+"), F.concat(country, _replaced(number, seed(number), LIKE)))
-        .when(entity.rlike(r"^[0-9 -]+$"), _replaced(entity, seed(entity), LIKE))
-        .when(entity.rlike(r"^[0-9a-fA-F]{40}$"), _replaced(entity, seed(entity), HEX))
-        .otherwise(F.concat(title, F.lit(" "), F.array_join(names, " ")))
+        F.when(F.instr(entity, "@") > 0, F.concat(F.get(new, F.lit(0)), F.regexp_extract(entity, r"(?U)\.\w+$", 0)))
+        .when(entity.rlike(r"(?U)^\+|^[\d -]+$"), F.array_join(number, ""))
+        .when(entity.rlike(r"(?U)^[\d.]+$|^[0-9a-fA-F]{40}$"), F.get(new, F.lit(0)))
+        .otherwise(F.concat(F.substring_index(entity, " ", 1), F.lit(" "), F.array_join(new, " ")))
     )
 
 
@@ -85,7 +123,7 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
     drawn = entities.withColumn("attempt", F.lit(0))
     while True:
         drawn = stored(
-            drawn.select("entity", "given", "attempt", F.lower(surrogate(F.col("given"), key, F.col("attempt"))).alias("new")),
+            drawn.select("entity", "given", "attempt", F.lower(surrogate(F.col("given"), key, lambda _: F.col("attempt"))).alias("new")),
             "surrogates",
         )
         first = drawn.groupBy("new").agg(F.min("entity").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -118,7 +156,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "_found": F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), "_between": F.split("text", ANY),
     })
     attempt = lambda entity: F.coalesce(F.element_at("_attempts", F.lower(entity)), F.lit(0))
-    new = F.transform("_found", lambda entity: surrogate(entity, key, attempt(entity)))
+    new = F.transform("_found", lambda entity: surrogate(entity, key, lambda _: attempt(entity)))
     text = F.array_join(F.flatten(F.zip_with(
         "_between", new, lambda before, entity: F.array(before, F.coalesce(entity, F.lit("")))
     )), "")

@@ -121,6 +121,16 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert re.fullmatch(r"Card \d{16}, call \+1 \(\d{3}\) \d{3}-\d{4} or (\S+)", new[4])[1].lower() == found[6].lower()
 
 
+def test_surrogates_are_always_found(spark):
+    # Invented names and numbers.
+    given = ["+14155552671", "Mr Wu", "Ms Xu", "Mr Jo", "Mr Ωω"] + [f"Mr {a}u" for a in "BCDFGHJKLMNPQRSTVYZ"]
+    given += [f"{i}.{i // 2 % 10}.3.4" for i in range(10)]
+    rows = spark.createDataFrame(list(enumerate(given)), "doc_id bigint, text string")
+    new = [r["text"] for r in surrogates.replace_personal_data(rows, "key").collect()]
+    assert len(set(new)) == len(given) and not set(new) & set(given)
+    assert any(re.fullmatch(r"\+1\d{10,}", text) for text in new)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.keep_good(none).isEmpty() and near_duplicates.keep_one_of_each(none).isEmpty()
