@@ -4,8 +4,8 @@ E-mail addresses, phone numbers, IP addresses, card numbers, access tokens and t
 text. Every letter and digit is replaced by one that a keyed digest picks among its like (vowel or consonant,
 case, script), so a replacement looks like the original. Titles, and the last letter of a name, stay, as
 both carry gender; so do country codes and top-level domains. One entity has one replacement everywhere,
-and name parts keep theirs in longer and shorter forms of a name. Replacements that would meet each other or a
-real entity are drawn again.
+name parts keep theirs in longer and shorter forms of a name, and numbers in every way of writing them.
+Replacements that would meet each other or a real entity are drawn again, part by part.
 """
 
 from __future__ import annotations
@@ -113,28 +113,26 @@ def surrogate(entity: Column, key: str, attempt: Callable[[Column], Column]) ->
     )
 
 
-def redrawn(entities: DataFrame, key: str) -> DataFrame:
-    """The entities (``entity``, in lower case) whose first replacements clash, with the ``attempt`` to use.
+def redrawn(found: DataFrame, key: str) -> DataFrame:
+    """The parts (``part``, in lower case) whose first replacements clash, with the ``attempt`` to use.
 
-    A replacement clashes when another entity has it too, or when it is an entity itself. The first entity
-    in order keeps it, the others draw again, until all are distinct.
+    A replacement clashes when another part has it too, or when it is a part itself. The first part in order
+    keeps it, the others draw again, until all are distinct.
     """
-    known = entities.select(F.col("entity").alias("real"))
-    drawn = entities.withColumn("attempt", F.lit(0))
+    known = found.select(F.col("part").alias("real"))
+    drawn = found.select("part", F.lit(0).alias("attempt"))
     while True:
-        drawn = stored(
-            drawn.select("entity", "given", "attempt", F.lower(surrogate(F.col("given"), key, lambda _: F.col("attempt"))).alias("new")),
-            "surrogates",
-        )
-        first = drawn.groupBy("new").agg(F.min("entity").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-        clashes = drawn.join(first, "new").filter("entity != owner").select("entity").union(
-            drawn.join(known, F.col("new") == F.col("real"), "left_semi").select("entity")
+        new = F.lower(replacement(F.col("part"), key, F.col("attempt")))
+        drawn = stored(drawn.select("part", "attempt", new.alias("new")), "surrogates")
+        first = drawn.groupBy("new").agg(F.min("part").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        clashes = drawn.join(first, "new").filter("part != owner").select("part").union(
+            drawn.join(known, F.col("new") == F.col("real"), "left_semi").select("part")
         ).distinct()
         clashes = stored(clashes, "surrogate-clashes")
         if clashes.isEmpty():
-            return drawn.filter("attempt > 0").select("entity", "attempt")
-        again = clashes.select("entity", F.lit(1).alias("more"))
-        drawn = drawn.join(again, "entity", "left").withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0)))
+            return drawn.filter("attempt > 0").select("part", "attempt")
+        again = clashes.select("part", F.lit(1).alias("more"))
+        drawn = drawn.join(again, "part", "left").withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0)))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -143,20 +141,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Needs doc_id and text. Texts without entities, empty and null texts are unchanged. The same ``key`` gives
     the same replacements in every run over the same documents.
     """
-    found = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("given"))
-    found = stored(found.withColumn("entity", F.lower("given")).distinct(), "entities")
-    again = redrawn(found.groupBy("entity").agg(F.min("given").alias("given")), key)
+    found = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("entity"))
+    found = found.select("doc_id", F.explode(parts(F.col("entity"))).alias("part"))
+    found = stored(found.withColumn("part", F.lower("part")).distinct(), "entity-parts")
+    again = redrawn(stored(found.select("part").distinct(), "distinct-parts"), key)
     again = stored(
-        found.join(again, "entity").groupBy(F.col("doc_id").alias("_doc")).agg(
-            F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_attempts")
+        found.join(again, "part").groupBy(F.col("doc_id").alias("_doc")).agg(
+            F.map_from_entries(F.collect_set(F.struct("part", "attempt"))).alias("_attempts")
         ),
         "redrawn",
     )
-    out = docs.join(again, F.col("doc_id") == F.col("_doc"), "left").withColumns({
+    out = docs.join(again, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumns({
         "_found": F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), "_between": F.split("text", ANY),
     })
-    attempt = lambda entity: F.coalesce(F.element_at("_attempts", F.lower(entity)), F.lit(0))
-    new = F.transform("_found", lambda entity: surrogate(entity, key, lambda _: attempt(entity)))
+    attempt = lambda part: F.coalesce(F.element_at("_attempts", F.lower(part)), F.lit(0))
+    new = F.transform("_found", lambda entity: surrogate(entity, key, attempt))
     text = F.array_join(F.flatten(F.zip_with(
         "_between", new, lambda before, entity: F.array(before, F.coalesce(entity, F.lit("")))
     )), "")

@@ -131,6 +131,17 @@ def test_surrogates_are_always_found(spark):
     assert any(re.fullmatch(r"\+1\d{10,}", text) for text in new)
 
 
+def test_surrogates_agree_after_clashes(spark):
+    # Invented names and numbers. All 21 short surnames are taken, so each is drawn again.
+    names = [f"{a}u" for a in "BCDFGHJKLMNPQRSTVWXYZ"]
+    texts = [f"Mr John {name}, Mr {name}" for name in names] + ["+1 (415) 555-2671, +14155552671", "1234 5678 1234 5678, 1234567812345678"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    new = {r["doc_id"]: r["text"].split(", ") for r in surrogates.replace_personal_data(rows, "key").collect()}
+    assert len({short for _, short in new.values()}) == len(texts)
+    assert all(new[i][0].split()[2] == new[i][1].split()[1] for i in range(len(names)))
+    assert all(re.sub(r"\D", "", new[i][0]) == re.sub(r"\D", "", new[i][1]) for i in (len(names), len(names) + 1))
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.keep_good(none).isEmpty() and near_duplicates.keep_one_of_each(none).isEmpty()
