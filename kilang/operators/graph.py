@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilang.sources.tables import stored
+from kilang.sources.tables import WorkTables, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -28,22 +28,25 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Alternates large-star and small-star steps until the links no longer change; they then form
     one star per component around its smallest node. The rounds needed grow with the logarithm
     of the longest chain, not its length, and no step makes more links than it was given. Each
-    round is written to the shared checkpoint folder. Self-links give single nodes; links with
+    round is written to the shared checkpoint folder and replaces the one before. Self-links give single nodes; links with
     a null end are ignored. Returns (node, component).
     """
-    given = stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct(), "links")
-    links = given.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
-    while True:
-        links = stored(_small_star(_large_star(links)), "stars")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
-    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
-        "node", F.coalesce("v", "node").alias("component")
-    )
+    with WorkTables(edges.sparkSession, "components") as work:
+        given = work.store(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct(), "given")
+        links = given.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+        before = None
+        while True:
+            links = work.store(_small_star(_large_star(links)), "stars")
+            now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+            if now == before:
+                break
+            before = now
+        nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return stored(
+            nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
+                "node", F.coalesce("v", "node").alias("component")
+            ), "labels",
+        )
 
 
 def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
@@ -57,7 +60,7 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     pairs = stored(edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct(), "pairs")
     first = pairs.filter("k IS NOT NULL").groupBy("k").agg(F.min("n").alias("m"))
     ties = pairs.join(first, "k", "left").select("n", F.coalesce("m", "n").alias("m"))
-    labels = stored(components(ties, "n", "m"), "labels")
+    labels = components(ties, "n", "m")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias(node), F.col("component").alias("group_id"), F.col("group_size").cast("bigint")

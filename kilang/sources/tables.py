@@ -107,6 +107,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     knows the table's real size when it chooses between broadcasting and shuffling. Nothing
     reads the step's shuffle files again, so Spark is told to drop them when it is done.
     """
+    return _written(df, purpose)[0]
+
+
+def _written(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
@@ -115,7 +119,43 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder of tables that this run wrote itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+class WorkTables:
+    """The intermediate tables of one job, each gone once it has been replaced or the job ends.
+
+    ``store`` writes a table like ``stored`` does. Storing another one under the same name deletes
+    the one before it, which only the new one may have read. Leaving the ``with`` block deletes the
+    rest, so a result must be stored elsewhere before.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        table, path = _written(df, f"{self.purpose}-{name}")
+        self.drop(name)
+        self.paths[name] = path
+        return table
+
+    def drop(self, name: str) -> None:
+        if name in self.paths:
+            remove(self.spark, self.paths.pop(name))
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for name in list(self.paths):
+            self.drop(name)
 
 
 class Snapshots:
