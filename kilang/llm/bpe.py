@@ -45,9 +45,8 @@ STEPS = {
 
 NO_TOKEN = 1 << 40
 LONG_SLICE = 64
-CACHE_SLICES = 500_000
-CHUNK_CHARS = 4_000_000
-DECODE_ROWS = 500
+CACHE_SLICES = 200_000
+CHUNK_BYTES = 1_000_000
 
 
 def _pack(step: tuple[int, ...]) -> int:
@@ -164,10 +163,24 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Vocabulary:
+class TokenBytes:
+    """The bytes of every token in a row, and where each token starts; enough for decoding."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        size = max(ranks.values()) + 1
+        tokens = [b""] * size
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.lengths = np.fromiter(map(len, tokens), np.int64, size)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.text = np.frombuffer(b"".join(tokens), np.uint8)
+
+
+class Vocabulary(TokenBytes):
     """Token bytes, and the merged token of every pair of neighbours that forms one."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
         self.ranks = ranks
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {
@@ -177,13 +190,6 @@ class Vocabulary:
         }
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[key] for key in self.keys.tolist()], np.int64)
-        size = max(ranks.values()) + 1
-        tokens = [b""] * size
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.lengths = np.fromiter(map(len, tokens), np.int64, size)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.text = np.frombuffer(b"".join(tokens), np.uint8)
         self.seen: dict[bytes, list[int]] = {}
 
     def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -267,22 +273,23 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids, np.diff(ends, prepend=0)
 
 
-def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def decode_ids(ids: np.ndarray, vocabulary: TokenBytes) -> np.ndarray:
     """The bytes of ``ids``, one token after another."""
     return vocabulary.text[_ragged(vocabulary.starts[ids], vocabulary.lengths[ids])]
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Cut a batch where it would pass ``CHUNK_CHARS``, so that the arrays over it stay small."""
-    chunk, size = [], 0
-    for text in texts:
-        if chunk and size + len(text) > CHUNK_CHARS:
-            yield chunk
-            chunk, size = [], 0
-        chunk.append(text)
-        size += len(text) + 1
-    if chunk:
-        yield chunk
+def _chunks(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where it would pass ``CHUNK_BYTES``, so that the arrays over a part stay small.
+
+    ``sizes`` has the bytes of each row. Only a single row can be larger.
+    """
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start] - sizes[start])
+        stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def _lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -303,17 +310,14 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(ranks.value)
         for batch in batches:
-            texts = [x or "" for x in batch.column(len(others)).to_pylist()]
-            at = 0
-            for chunk in _chunks(texts):
-                ids, counts = encode_texts(chunk, vocabulary)
+            sizes = pc.fill_null(pc.binary_length(batch.column(len(others))), 0).to_numpy(zero_copy_only=False)
+            for part in _chunks(batch, sizes):
+                ids, counts = encode_texts([x or "" for x in part.column(len(others)).to_pylist()], vocabulary)
                 ends = np.cumsum(vocabulary.lengths[ids])
                 before = np.append(0, ends)[np.cumsum(counts) - counts]
                 ends = ends - np.repeat(before, counts)
-                rest = batch.slice(at, len(chunk))
-                at += len(chunk)
                 yield pa.RecordBatch.from_arrays(
-                    [*rest.columns[:-1], _lists(ids, counts, pa.int32()), _lists(ends, counts, pa.int32())],
+                    [*part.columns[:-1], _lists(ids, counts, pa.int32()), _lists(ends, counts, pa.int32())],
                     names=[*others, "token_ids", "token_ends"],
                 )
 
@@ -321,16 +325,17 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for; empty for no tokens."""
+    """Add ``decoded``, the bytes that ``token_ids`` stand for; empty for no tokens. Replaces such a column."""
     ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    tokens = tokens.drop("decoded")
     names = tokens.columns
     at = names.index("token_ids"), names.index("token_ends")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(ranks.value)
+        vocabulary = TokenBytes(ranks.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, DECODE_ROWS):
-                part = batch.slice(start, DECODE_ROWS)
+            sizes = pc.fill_null(pc.list_value_length(batch.column(at[0])), 0).to_numpy(zero_copy_only=False)
+            for part in _chunks(batch, 8 * sizes):
                 ids, ends = part.column(at[0]), part.column(at[1])
                 counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
                 stops = np.append(0, pc.list_flatten(ends).to_numpy())

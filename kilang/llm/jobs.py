@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilang.llm import boilerplate, bpe, main_text, mixing, near_duplicates, quality, surrogates, vantage_points
+from kilang.llm import (
+    boilerplate, bpe, main_text, minhash, mixing, near_duplicates, phrases, quality, surrogates, vantage_points,
+)
 from kilang.llm.common import words
 from kilang.sources.tables import table_path
 
@@ -43,6 +45,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_groups(_table(spark, folder, "documents"))
 
 
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same word pairs, and which of them to keep."""
+    return minhash.minhash_groups(_table(spark, folder, "documents"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

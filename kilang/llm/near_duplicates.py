@@ -1,287 +1,194 @@
 """Near-duplicate documents by an exact n-gram Jaccard self-join.
 
-A document is the set of its distinct five-word shingles, the rarest first. Two sets with a
-Jaccard similarity of at least 75% share a shingle in their leading parts (the prefix filter), so
-only such pairs are looked at, and only where sizes (length filter), places of the shared
-shingle (positional filter) and counts by hash range (suffix filter) leave the threshold in
-reach. Pairs that pass are verified once on their whole sets.
-
-Documents with equal sets are one node. Groups of similar documents are joined in two steps: first
-each document is compared with its neighbours among those that share a leading shingle, round after
-round, which ties large groups together with few comparisons; then every remaining pair of
-documents from different components is compared. No link between components is lost, and the pairs
-inside a component, which could not change the result, are never listed.
+A document is the set of its distinct five-word shingles. Most shingles of most documents occur
+nowhere else, so one pass over all texts counts them first: a document of whose shingles less than
+75% are shared has no partner and is done. The others are compared on their shared shingles, which
+hold everything two documents can have in common.
+
+Two sets with a Jaccard similarity of at least 75% share a shingle among the rarest of each (prefix
+filter). Only such pairs are looked at, and only where sizes (length filter), places of the shared
+shingle (positional filter) and counts by hash range (suffix filter) leave the threshold in reach.
+Pairs that pass are verified once on their whole sets. Documents with equal sets are one node.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilang.llm.common import WORD_BREAK
-from kilang.operators.graph import components
-from kilang.sources.tables import stored
+from kilang.llm.linking import similar_groups, spread
+from kilang.llm.shingles import component_ids, hashed_words, set_sizes, shingle_sets
+from kilang.sources.tables import WorkTables, stored
 
 SHINGLE = 5
 PERCENT = 75
-COUNT_BITS = 20
-RANGES = 64
-PART_ROWS = 100_000
-BATCH_ROWS = 1000
-WANTED_BUCKETS = 1 << 21
+BLOCK_KEYS = 2_000_000
+RANGE_KEYS = 4_000_000
+# Occurrences are counted up to here: rarer shingles come first, all others are equally common.
+COMMON = 16
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+def _needed(n):
+    """Shingles that a set of ``n`` must share with a similar one."""
+    return (PERCENT * n + 99) // 100
 
-def _word_hashes(text: Column) -> Column:
-    plain = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-    return F.transform(F.array_remove(F.split(plain, WORD_BREAK), ""), lambda word: F.xxhash64(word))
 
+def _entries(docs: DataFrame, ranges: int) -> DataFrame:
+    """All shingles, packed by hash range: each row holds one range of a block of documents.
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    """Distinct 64-bit keys of the runs of five words; of the whole sequence where it is shorter."""
-    keys = np.zeros(max(len(hashes) - SHINGLE + 1, min(len(hashes), 1)), np.uint64)
-    for at in range(min(SHINGLE, len(hashes))):
-        keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[at : at + len(keys)]
-    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(keys ^ (keys >> np.uint64(32)))
-
-
-def _packed(keys: np.ndarray) -> bytes:
-    """The leading 40 bits of each key, which tell the shingles of two documents apart."""
-    short = keys >> np.uint64(24)
-    return short.astype(np.uint32).tobytes() + (short >> np.uint64(32)).astype(np.uint8).tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    n = len(data) // 5
-    return np.frombuffer(data, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32) | np.frombuffer(data, np.uint32, n)
-
-
-def _signature(keys: np.ndarray) -> bytes:
-    return hashlib.blake2b(keys.tobytes(), digest_size=16).digest()
-
-
-def _bucket(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
-def _hashed(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
-
-
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Batches of (doc_id, words) with the shingle keys of each row."""
-    for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
-        words = batch.column(batch.num_columns - 1)
-        flat = pc.list_flatten(words).to_numpy(zero_copy_only=False).view(np.uint64)
-        stops = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        yield batch, [_shingles(part) for part in np.split(flat, stops[:-1])] if len(stops) else []
-
-
-def shingle_sizes(docs: DataFrame) -> DataFrame:
-    """Set size ``n`` and ``signature``, equal for equal sets, of every row; and shingle counts.
-
-    The counts come as rows with a null doc_id: how many documents hold a shingle of each hash
-    bucket, one array per task. Their size doesn't depend on the data.
+    ``signatures`` and ``sizes`` describe the row's sets, ``owners`` says for each of ``keys`` which
+    set it belongs to. A shingle that ``COMMON`` sets of the block have is sent once, without an
+    owner, and those sets get it back in rows of their own (``known``), so a shingle that stands in
+    every document makes no range larger than the others.
     """
-    schema = T.StructType([docs.schema["doc_id"]]).add("n", T.LongType()).add("signature", T.BinaryType())
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int32)
-        kind = None
-        for batch, sets in _documents(batches):
-            kind = batch.column(0).type
-            for keys in sets:
-                np.add.at(counts, _bucket(keys), 1)
-            digests = list(map(_signature, sets))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
-                names=schema.names,
-            )
-        if kind is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, kind), pa.array([-1], pa.int64()), pa.array([counts.tobytes()], pa.binary())],
-                names=schema.names,
-            )
-
-    return _hashed(docs).mapInArrow(sizes, schema)
-
-
-def _total_counts(counts: DataFrame) -> np.ndarray:
-    """Sum the tasks' count arrays slice by slice; the driver receives one array of fixed size."""
-    slices, width = 16, 4 << COUNT_BITS >> 4
-    cut = counts.select(F.posexplode(F.array(*[
-        F.substring("signature", 1 + at * width, width) for at in range(slices)
-    ])).alias("at", "part"))
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[at] = sums.get(at, 0) + np.frombuffer(part.as_buffer(), np.int32).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-            names=["at", "part"],
-        )
-
-    total = np.zeros((slices, width // 4), np.int64)
-    for row in cut.repartition(slices, "at").mapInArrow(added, "at int, part binary").toLocalIterator():
-        total[row["at"]] += np.frombuffer(row["part"], np.int64)
-    return np.minimum(total.reshape(-1), np.iinfo(np.int32).max).astype(np.int32)
-
-
-def _leading_shingles(docs: DataFrame, counts) -> DataFrame:
-    """The rarest quarter of each document's shingles, enough that any partner shares one.
-
-    Returns key, part, doc, n and place. Shingles of many documents are spread over several
-    ``part`` numbers, by which rows are shuffled. Of equal sets in one task only the first is
-    given; the caller ties the others to it.
-    """
-
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = counts.value, set()
-        for batch, sets in _documents(batches):
-            new = [at for at, keys in enumerate(sets) if (x := _signature(keys)) not in seen and not seen.add(x)]
-            ids, sets = batch.column(0).to_numpy()[new], [sets[at] for at in new]
-            keys, places, parts = [], [], []
-            for doc, own in zip(ids.tolist(), sets):
-                found = known[_bucket(own)]
-                first = np.lexsort((own, found))[: len(own) - (PERCENT * len(own) + 99) // 100 + 1]
-                keys.append(own[first])
-                places.append(np.arange(len(first), dtype=np.int32))
-                parts.append((doc * 0x9E3779B1 >> 7 & 0x3FFFFFFF) % (found[first] // PART_ROWS + 1))
-            taken = np.fromiter(map(len, keys), np.int64, len(keys))
-            if not taken.sum():
+    cuts = (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64)
+    names = ["range", "known", "signatures", "sizes", "owners", "keys"]
+
+    def packed(signs: np.ndarray, sizes: np.ndarray, owners: np.ndarray, keys: np.ndarray, known: bool, at: int):
+        used = np.zeros(len(signs) + 1, bool)  # the last place stands for keys without an owner
+        used[owners] = True
+        used[-1] = False
+        place = np.cumsum(used, dtype=np.int32) - 1
+        place[-1] = -1
+        columns = [signs[used[:-1]], sizes[used[:-1]], place[owners], keys]
+        return at, known, *[column.tobytes() for column in columns]
+
+    def rows(sets: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+        signs = np.array([sign for sign, _ in sets], np.int64)
+        sizes = np.array([len(keys) for _, keys in sets], np.int32)
+        keys = np.concatenate([keys for _, keys in sets])
+        owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        often = np.repeat(np.diff(np.append(first, len(keys))) >= COMMON, np.diff(np.append(first, len(keys))))
+        if often.any():
+            yield packed(signs, sizes, owners[often], keys[often], True, int(keys[-1] % np.uint64(ranges)))
+            once = np.zeros(len(keys), bool)
+            once[first] = True
+            owners = np.where(often, len(sets), owners)
+            keys, owners = keys[~often | once], owners[~often | once]
+        edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+        for at, (start, stop) in enumerate(zip(edges, edges[1:])):
+            if start < stop:
+                yield packed(signs, sizes, owners[start:stop], keys[start:stop], False, at)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: dict[int, np.ndarray] = {}
+        held = 0
+        for _, found in shingle_sets(batches, SHINGLE):
+            for sign, keys in found:
+                if len(keys) and sign not in block:
+                    block[sign] = keys
+                    held += len(keys)
+            if held >= BLOCK_KEYS:
+                yield from batch_of(block)
+                block, held = {}, 0
+        if block:
+            yield from batch_of(block)
+
+    def batch_of(block: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for row in rows(list(block.items())):
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names=names)
+
+    schema = "range bigint, known boolean, signatures binary, sizes binary, owners binary, keys binary"
+    return hashed_words(docs).mapInArrow(blocks, schema)
+
+
+def _by_set(signs, sizes, singles, owners, keys, counts) -> pa.Table:
+    """One row per set with its keys and their counts; ``owners`` ascend."""
+    ends = np.searchsorted(owners, np.arange(len(signs) + 1))
+    cut = lambda data, width: pa.Array.from_buffers(
+        pa.binary(), len(signs), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(data.tobytes())]
+    )
+    return pa.table({
+        "doc": pa.array(signs), "n": pa.array(sizes.astype(np.int64)), "singles": pa.array(singles.astype(np.int64)),
+        "keys": cut(keys, 8), "counts": cut(counts, 1),
+    })
+
+
+def _shared_in_range(rows: pa.Table) -> pa.Table:
+    """For each set of one hash range: how many shingles no other set has, and the shared ones."""
+    out, signs, sizes, owners, keys, at = [], [], [], [], [], 0
+    for row in rows.to_batches():
+        for _, known, *data in zip(*[column for column in row.columns]):
+            own, size, owner, key = [
+                np.frombuffer(x.as_buffer(), kind) for x, kind in zip(data, (np.int64, np.int32, np.int32, np.uint64))
+            ]
+            if known.as_py():
+                order = np.lexsort((key, owner))
+                full = np.full(len(key), COMMON, np.uint8)
+                out.append(_by_set(own, size, np.zeros(len(own)), owner[order], key[order], full))
                 continue
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(parts).astype(np.int32)),
-                pa.array(np.repeat(ids, taken)),
-                pa.array(np.repeat(np.fromiter(map(len, sets), np.int32, len(sets)), taken)),
-                pa.array(np.concatenate(places)),
-            ], names=["key", "part", "doc", "n", "place"])
-
-    return _hashed(docs).mapInArrow(leading, "key bigint, part int, doc bigint, n int, place int")
-
-
-def _drop_single(rows: DataFrame, counts) -> DataFrame:
-    """Drop shingles that only one document leads with; no pair can come from them."""
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = counts.value
+            signs.append(own)
+            sizes.append(size)
+            owners.append(np.where(owner < 0, -1, owner + at))
+            keys.append(key)
+            at += len(own)
+    if keys:
+        signs, sizes, owners, keys = map(np.concatenate, (signs, sizes, owners, keys))
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
+        nobody = len(signs)
+        sign = np.append(signs, 0)[owners]  # keys without an owner get a sign of their own
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        held = np.diff(np.append(first, len(keys)))
+        weight = np.add.reduceat(np.where(owners < 0, COMMON, 1), first)
+        single = (np.minimum.reduceat(sign, first) == np.maximum.reduceat(sign, first)) & (weight < COMMON * held)
+        single, weight = np.repeat(single, held), np.repeat(np.minimum(weight, COMMON), held).astype(np.uint8)
+        _, chosen = np.unique(signs, return_index=True)  # equal sets of several blocks: one speaks for all
+        speaks = np.zeros(nobody + 1, bool)
+        speaks[chosen] = True
+        mine = speaks[owners]
+        alone = np.bincount(owners[mine & single], minlength=nobody)[chosen]
+        number = np.full(nobody, -1)
+        number[chosen] = np.arange(len(chosen))
+        kept = np.flatnonzero(mine & ~single)
+        kept = kept[np.argsort(number[owners[kept]], kind="stable")]
+        out.append(_by_set(signs[chosen], sizes[chosen], alone, number[owners[kept]], keys[kept], weight[kept]))
+    return pa.concat_tables(out)
+
+
+PART = "doc bigint, n bigint, singles bigint, keys binary, counts binary"
+
+
+def _comparable_sets(docs: DataFrame, ranges: int) -> DataFrame:
+    """Sets that share enough shingles to have a partner: doc, n, shared ``keys``, their ``spread``
+    and ``leading``, the rarest of them, one of which every partner has too."""
+    parts = _entries(docs, ranges).groupBy("range").applyInArrow(_shared_in_range, PART)
+    whole = parts.groupBy("doc").agg(
+        F.first("n").alias("n"), F.sum("singles").alias("singles"),
+        F.collect_list(F.when(F.length("keys") > 0, F.struct("keys", "counts"))).alias("parts"),
+    ).filter(100 * (F.col("n") - F.col("singles")) >= PERCENT * F.col("n"))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            same = keys[1:] == keys[:-1]
-            keep = np.append(same, True) | np.append(True, same)  # rows at the ends of a batch stay
-            keep[1:-1] |= known[_bucket(keys[1:-1].view(np.uint64))] >= PART_ROWS
-            yield batch.filter(pa.array(keep))
-
-    return rows.repartition("key", "part").sortWithinPartitions("key").mapInArrow(shared, rows.schema)
+            found = []
+            for doc, n, singles, parts in zip(*[column.to_pylist() for column in batch.columns]):
+                keys, at = np.unique(np.frombuffer(b"".join(x["keys"] for x in parts), np.uint64), return_index=True)
+                counts = np.frombuffer(b"".join(x["counts"] for x in parts), np.uint8)[at]
+                leading = np.lexsort((keys, counts))[: n - _needed(n) + 1 - singles]
+                found.append((doc, n, singles, keys.tobytes(), spread(keys), keys[leading].view(np.int64)))
+            if found:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names=names)
 
-
-def _sets(docs: DataFrame) -> DataFrame:
-    """Whole shingle sets, with the number of shingles in each of ``RANGES`` hash ranges."""
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in _documents(batches):
-            spread = [
-                np.bincount((keys >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32).tobytes()
-                for keys in sets
-            ]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(map(_packed, sets), pa.binary()),
-                pa.array(spread, pa.binary()),
-            ], names=["doc", "keys", "spread"])
-
-    return _hashed(docs).mapInArrow(whole, "doc bigint, keys binary, spread binary")
-
-
-@F.pandas_udf(T.BooleanType())
-def _may_reach(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Suffix filter: shingles in common are at most the smaller count of each hash range."""
-    left = np.frombuffer(b"".join(a), np.int32).reshape(-1, RANGES)
-    right = np.frombuffer(b"".join(b), np.int32).reshape(-1, RANGES)
-    common = np.minimum(left, right).sum(axis=1, dtype=np.int64)
-    total = left.sum(axis=1, dtype=np.int64) + right.sum(axis=1, dtype=np.int64)
-    return pd.Series(100 * common >= PERCENT * (total - common))
-
-
-@F.pandas_udf(T.BooleanType())
-def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether two whole sets have at least ``PERCENT`` of their union in common."""
-    found = []
-    for left, right in zip(a, b):
-        x, y = _unpacked(left), _unpacked(right)
-        at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-        common = int((x[at] == y).sum())
-        found.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-    return pd.Series(found, dtype=bool)
+    names = ["doc", "n", "singles", "keys", "spread", "leading"]
+    schema = "doc bigint, n bigint, singles bigint, keys binary, spread binary, leading array<bigint>"
+    return whole.mapInArrow(merged, schema)
 
 
 def _in_reach() -> Column:
-    """Length and positional filter on two documents that share a leading shingle."""
+    """Length and positional filter on two documents at the first leading shingle they share."""
     sizes = PERCENT * F.greatest("n", "n2") <= 100 * F.least("n", "n2")
     most = F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
-    return sizes & ((100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("n2")))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (doc, doc2) that are similar; each is compared once."""
-    spread, keys = sets.select("doc", "spread"), sets.select("doc", "keys")
-    for table, column, check in ((spread, "spread", _may_reach), (keys, "keys", _similar)):
-        other = table.withColumnsRenamed({"doc": "doc2", column: "other"})
-        pairs = pairs.join(table, "doc").join(other, "doc2").filter(check(column, "other")).select("doc", "doc2")
-    return pairs
-
-
-def _neighbour_pairs(open_rows: DataFrame, order: Column) -> DataFrame:
-    """Each document with the one before it among those of its shingle, where not yet connected."""
-    line = Window.partitionBy("key", "part").orderBy(order, "doc")
-    before = {f"{name}2": F.lag(name).over(line) for name in ("doc", "n", "place", "component")}
-    pairs = open_rows.withColumns(before).filter(F.col("component") != F.col("component2"))
-    return pairs.filter(_in_reach()).select(
-        F.least("doc", "doc2").alias("doc"), F.greatest("doc", "doc2").alias("doc2")
-    ).distinct()
-
-
-def _all_pairs(open_rows: DataFrame) -> DataFrame:
-    """Every pair of documents that share a shingle and lie in different components."""
-    groups = open_rows.select("key", "component").distinct()
-    other = groups.withColumnRenamed("component", "component2")
-    crossing = groups.join(other, "key").filter("component < component2")
-    second = open_rows.select(
-        "key", *[F.col(name).alias(f"{name}2") for name in ("component", "doc", "n", "place")]
-    )
-    pairs = crossing.join(open_rows.drop("part"), ["key", "component"]).join(second, ["key", "component2"])
-    # At the first shingle a similar pair shares, all rarer ones of both lie outside the common part.
+    # All rarer shingles of both lie outside the common part.
     apart = (100 + PERCENT) * (F.col("place") + F.col("place2")) <= (100 - PERCENT) * (F.col("n") + F.col("n2"))
-    return pairs.filter(_in_reach() & apart).select(
-        F.least("doc", "doc2").alias("doc"), F.greatest("doc", "doc2").alias("doc2")
-    ).distinct()
-
-
-def _open_rows(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows of the shingles whose documents are not all in one component yet."""
-    named = shared.join(labels, shared["doc"] == labels["node"], "left").drop("node").withColumn(
-        "component", F.coalesce("component", "doc")
-    )
-    spans = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return named.join(spans.filter("least < most").select("key"), "key", "left_semi")
-
-
-def _crossing_count(open_rows: DataFrame) -> int:
-    """Pairs the exhaustive step would look at."""
-    sizes = open_rows.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    spans = sizes.groupBy("key").agg(((F.pow(F.sum("c"), 2) - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"))
-    return int(spans.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0])
+    return sizes & apart & ((100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("n2")))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -290,57 +197,28 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Needs doc_id (a number) and text. Returns doc_id, ``n_shingles`` and ``component_id``, the
     smallest doc_id that links lead to. Texts with fewer than five words are one shingle; texts
     without words, and null texts, have none and are linked with nothing. Repeated rows are
-    returned as often as given. Words are compared with A-Z in lower case.
+    returned as often as given. A row without doc_id belongs to the group its text belongs to; where
+    no row of the group has one, component_id is null. Words are compared with A-Z in lower case.
     """
-    spark = docs.sparkSession
-    sizes = stored(shingle_sizes(docs), "shingle-sizes")
-    counts = spark.sparkContext.broadcast(_total_counts(sizes.filter("n < 0")))
-    sizes = sizes.filter("n >= 0")
-    copies = stored(
-        sizes.filter("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")),
-        "distinct-sets",
-    )
-    shared = _drop_single(_leading_shingles(docs, counts), counts)
-    repeats = sizes.join(copies.filter("copies > 1"), "signature").filter("doc_id != first").select("doc_id", "first")
-    shared = stored(
-        stored(shared, "leading-shingles").join(repeats, F.col("doc") == F.col("doc_id"), "left")
-        .withColumn("doc", F.coalesce("first", "doc")).drop("doc_id", "first").distinct(),
-        "shared-shingles",
-    )
-    # A filter of fixed size: it lets every wanted document through, and a few others.
-    bucket = lambda doc: F.pmod(F.xxhash64(doc), F.lit(WANTED_BUCKETS)).alias("bucket")
-    wanted = stored(shared.select(bucket("doc")).distinct(), "wanted-sets")
-    sets = stored(_sets(docs.join(F.broadcast(wanted), bucket("doc_id") == wanted["bucket"], "left_semi")), "sets")
-
-    links = spark.createDataFrame([], "doc bigint, doc2 bigint")
-    labels = components(links, "doc", "doc2")
-    turn = 0
-    while True:
-        open_rows = stored(_open_rows(shared, labels), "open-shingles")
-        if _crossing_count(open_rows) <= 2 * open_rows.count():
-            break
-        order = F.xxhash64(F.lit(turn), "doc") if turn else F.col("n")
-        pairs = stored(_neighbour_pairs(open_rows, order), "neighbours")
-        found = stored(_verified(pairs, sets), "links")
-        links = links.union(found)
-        labels = stored(components(links, "doc", "doc2"), "labels")
-        turn += 1
-        if 100 * found.count() <= pairs.count():  # what is left hardly links: compare all of it
-            open_rows = stored(_open_rows(shared, labels), "open-shingles")
-            break
-    links = links.union(_verified(_all_pairs(open_rows), sets))
-    labels = stored(components(links, "doc", "doc2"), "labels")
-
-    named = copies.join(labels, copies["first"] == labels["node"], "left").select(
-        "signature", F.coalesce("component", "first").alias("component_id")
-    )
-    return sizes.join(named, "signature", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    with WorkTables(docs.sparkSession, "near-duplicates") as work:
+        sizes = work.store(set_sizes(docs, SHINGLE), "sizes")
+        total = sizes.agg(F.sum("n")).first()[0] or 0
+        sets = work.store(_comparable_sets(docs, 1 + total // RANGE_KEYS), "sets")
+        rows = sets.select("doc", "n", "singles", F.posexplode("leading").alias("at", "key")).select(
+            "key", "doc", "n", (F.col("singles") + F.col("at")).alias("place")
+        )
+        labels = similar_groups(rows, sets, PERCENT, _in_reach(), work)
+        return stored(component_ids(sizes, labels), "groups")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that are the first, by doc_id, of their group of near duplicates."""
-    kept = duplicate_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The documents that are the first, by doc_id, of their group of near duplicates.
+
+    Repeated rows of that document stay one row. Rows without doc_id all stay.
+    """
+    groups = duplicate_groups(docs)
+    lost = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("held")).filter("held > 1 AND doc_id IS NOT NULL")
+    left = docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+    once = left.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
