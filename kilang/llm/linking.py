@@ -3,15 +3,18 @@
 Sets that fall into one bucket may be similar. A bucket can hold a large share of all sets, so its
 pairs are never listed. Round after round, each set is compared with the one before it in its
 bucket, in a new order each time, which ties large groups together with few comparisons. Only sets
-still in different components are looked at again. Once the pairs left are few for the number of
-rows, they are compared one by one. No
-link between components is lost, and no pair is compared twice.
+still in different components are looked at again. What is left is compared whole: small buckets pair
+by pair, large ones in blocks of sets, where a matrix product counts what all pairs have in common. No
+link between components is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from kilang.sources.tables import WorkTables
 RANGES = 64
 PART_ROWS = 50_000
 PAIRS_PER_ROW = 4
+# Buckets of more sets are compared in blocks of up to ``TILE``.
+LARGE = 32
+TILE = 200
+COLUMNS = 1 << 13
 
 
 def spread(keys: np.ndarray) -> bytes:
@@ -81,6 +88,54 @@ def _all_pairs(rows: DataFrame, reach: Column) -> DataFrame:
     return _ordered(crossing.join(rows, ["key", "component"]).join(second, ["key", "component2"]).filter(reach))
 
 
+def _tile_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Similar sets in rows of (tile, doc, n, keys) sorted by tile, from one matrix product a tile."""
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        docs, at = np.unique(rows["doc"].to_numpy(), return_index=True)
+        n = rows["n"].to_numpy()[at]
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"].take(pa.array(at))]
+        owner = np.repeat(np.arange(len(docs)), list(map(len, keys)))
+        _, number, held = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        place = np.cumsum(held > 1) - 1  # only keys of several sets count
+        shared = held[number] > 1
+        owner, number = owner[shared], place[number[shared]]
+        common = np.zeros((len(docs), len(docs)), np.float32)
+        order = np.argsort(number)
+        owner, number = owner[order], number[order]
+        edges = np.searchsorted(number, np.arange(0, int(number[-1]) + 1 + COLUMNS, COLUMNS)) if len(number) else []
+        for start, stop in zip(edges, edges[1:]):
+            has = np.zeros((len(docs), COLUMNS), np.float32)
+            has[owner[start:stop], number[start:stop] % COLUMNS] = 1
+            common += has @ has.T
+        i, j = np.nonzero(np.triu(100 * common.astype(np.int64) >= percent * (n[:, None] + n[None, :] - common.astype(np.int64)), 1))
+        return pa.RecordBatch.from_arrays([pa.array(docs[i]), pa.array(docs[j])], names=["doc", "doc2"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        tile = batch.column(0).to_numpy()
+        edges = np.flatnonzero(np.append(True, tile[1:] != tile[:-1])).tolist() if len(tile) else []
+        for start, stop in zip(edges, [*edges[1:], len(tile)]):
+            if held and held[0].column(0)[0].as_py() != tile[start]:
+                yield compared(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield compared(pa.Table.from_batches(held))
+
+
+def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within large buckets. Blocks of sets are compared with each other, so no pairs are listed."""
+    blocks = F.ceil(F.col("held") / TILE).cast("int")
+    own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
+    tiled = rows.select("key", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    tile = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    tiled = tiled.select(tile.alias("tile"), "doc").join(sets.select("doc", "n", "keys"), "doc").select("tile", "doc", "n", "keys")
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        lambda batches: _tile_links(batches, percent), "doc bigint, doc2 bigint"
+    )
+
+
 def _open(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Rows of the buckets whose sets are not all in one component yet, with the bucket's size ``held``.
 
@@ -113,7 +168,7 @@ def _crossing(rows: DataFrame) -> int:
 def similar_groups(rows: DataFrame, sets: DataFrame, percent: int, reach: Column, work: WorkTables) -> DataFrame:
     """Connect the sets that share a bucket and have at least ``percent`` of their union in common.
 
-    ``rows`` has a bucket ``key``, the set's number ``doc``, its size ``n`` and a ``place`` in it;
+    ``rows`` has a bucket ``key``, the set's number ``doc``, its size ``n`` and its ``place`` there, of any type;
     ``sets`` has doc, n, the sorted 64-bit ``keys`` and their ``spread``. ``reach`` is a cheap test on
     n, place, n2 and place2 that every similar pair passes in its first common bucket. Returns
     (node, component) for linked sets.
@@ -131,5 +186,6 @@ def similar_groups(rows: DataFrame, sets: DataFrame, percent: int, reach: Column
         if 4 * found.count() <= pairs.count():  # what is left seldom links
             break
         turn += 1
-    pairs = _all_pairs(rows, reach).join(tried, ["doc", "doc2"], "left_anti")
-    return components(links.union(_links(pairs, sets, percent)), "doc", "doc2")
+    pairs = _all_pairs(rows.filter(F.col("held") <= LARGE), reach).join(tried, ["doc", "doc2"], "left_anti")
+    links = links.union(_links(pairs, sets, percent))
+    return components(links.union(_links_in_blocks(rows.filter(F.col("held") > LARGE), sets, percent)), "doc", "doc2")

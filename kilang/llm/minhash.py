@@ -6,7 +6,8 @@ for each coordinate yields all coordinates of the signature: the least value fou
 places. Two sets agree in a coordinate with a chance equal to their Jaccard similarity.
 
 ``BANDS`` groups of ``ROWS`` coordinates serve as buckets. Two documents with a similarity of 80%
-share one with a chance of 99.999%. Documents that share a bucket are compared on their full sets.
+share one with a chance of 99.999%. Of documents that share a bucket, those whose signatures agree too
+seldom for a similarity of 80% are passed over; the others are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,10 @@ PERCENT = 80
 BANDS = 30
 ROWS = 5
 SLICE_KEYS = 1 << 16
+# Four bits of each of 144 coordinates, 16 in a number. At 80% similarity 117 agree on average, and
+# fewer than 97 with a chance of 1 in 100,000.
+SKETCH = 9
+MIN_AGREEING = 97
 
 
 def _value(places: np.ndarray) -> np.ndarray:
@@ -66,20 +71,41 @@ def _bands(values: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _sketches(values: np.ndarray) -> np.ndarray:
+    """The last four bits of the first coordinates, packed into ``SKETCH`` numbers a row."""
+    bits = (values[:, : 16 * SKETCH] & np.uint32(15)).astype(np.uint64).reshape(len(values), SKETCH, 16)
+    return np.bitwise_or.reduce(bits << (4 * np.arange(16, dtype=np.uint64)), axis=2)
+
+
+def _agree() -> Column:
+    """Whether enough coordinates of the sketches ``place`` and ``place2`` agree."""
+    apart = F.lit(0)
+    for at in range(SKETCH):
+        bits = F.col("place")[f"s{at}"].bitwiseXOR(F.col("place2")[f"s{at}"])
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        apart = apart + F.bit_count(bits)
+    return apart <= 16 * SKETCH - MIN_AGREEING
+
+
 def banded_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, set size ``n``, ``signature`` of the set, and its ``bands``; none for empty sets."""
+    """doc_id, set size ``n``, ``signature`` of the set, its ``bands`` and its ``sketch``; none for empty sets."""
     schema = T.StructType([docs.schema["doc_id"]]).add("n", T.LongType()).add("signature", T.LongType())
-    schema = schema.add("bands", T.ArrayType(T.LongType()))
+    schema = schema.add("bands", T.ArrayType(T.LongType())).add("sketch", T.ArrayType(T.LongType()))
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in shingle_sets(batches, SHINGLE):
             sizes = np.array([len(keys) for _, keys in sets], np.int64)
             full = [keys for _, keys in sets if len(keys)]
-            flat = _bands(signatures(full)).reshape(-1).view(np.int64) if full else np.zeros(0, np.int64)
-            offsets = np.append(0, np.cumsum(np.where(sizes > 0, BANDS, 0))).astype(np.int32)
+            values = signatures(full)
+            lists = [
+                pa.ListArray.from_arrays(
+                    np.append(0, np.cumsum(np.where(sizes > 0, width, 0))).astype(np.int32),
+                    pa.array(found.reshape(-1).view(np.int64)),
+                ) for width, found in ((BANDS, _bands(values)), (SKETCH, _sketches(values)))
+            ]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes), pa.array([sign for sign, _ in sets], pa.int64()),
-                pa.ListArray.from_arrays(offsets, pa.array(flat)),
+                batch.column(0), pa.array(sizes), pa.array([sign for sign, _ in sets], pa.int64()), *lists,
             ], names=schema.names)
 
     return hashed_words(docs).mapInArrow(banded, schema)
@@ -112,17 +138,20 @@ def minhash_groups(docs: DataFrame) -> DataFrame:
     with WorkTables(docs.sparkSession, "minhash") as work:
         sizes = work.store(banded_sets(docs), "bands")
         distinct = sizes.filter("n > 0 AND doc_id IS NOT NULL").groupBy("signature").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bands").alias("bands"),
+            F.first("sketch").alias("sketch"),
         )
+        sketch = F.struct(*[F.col("sketch")[at].alias(f"s{at}") for at in range(SKETCH)]).alias("place")
         listed = work.store(
-            distinct.select("doc_id", F.col("signature").alias("doc"), "n", F.explode("bands").alias("key")), "buckets"
+            distinct.select("doc_id", F.col("signature").alias("doc"), "n", sketch, F.explode("bands").alias("key")),
+            "buckets",
         )
         shared = listed.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
         rows = work.store(listed.join(shared.select("key"), "key", "left_semi"), "shared-buckets")
         wanted = rows.select("doc_id").distinct()
         sets = work.store(full_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc"]), "sets")
         sizes_fit = PERCENT * F.greatest("n", "n2") <= 100 * F.least("n", "n2")
-        labels = similar_groups(rows.drop("doc_id").withColumn("place", F.lit(0)), sets, PERCENT, sizes_fit, work)
+        labels = similar_groups(rows.drop("doc_id"), sets, PERCENT, sizes_fit & _agree(), work)
         groups = component_ids(sizes, labels).withColumn(
             "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
         )
