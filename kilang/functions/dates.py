@@ -18,9 +18,9 @@ DOB_PLACEHOLDER = "1900-01-01"
 
 # Event-time text accepted by the address loader: a date, optionally followed by a time
 # after a space or 'T' with optional seconds and fraction, optionally followed by a zone
-# offset, which is ignored so that the wall-clock time is kept.
+# offset, which is ignored so that the wall-clock time is kept. Months, days and hours have two digits.
 _EVENT_TIME = (
-    r"^(\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
+    r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
     r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 

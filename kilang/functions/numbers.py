@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,42 +16,72 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _read_number(c: Column) -> tuple[Column, Column, Column, Column]:
-    """Whether text is a number, its digits without leading zeros, how many are fraction, and if any of those count.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is worked out once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _digits(text: Column) -> Column:
+    """A number's digits without leading zeros, how many of them are fraction, and whether any of those count.
 
-    Works on the digits and the exponent, so no precision is lost; accepts '7', ' 7 ', '7.0' and '1e3'.
+    Works on the digits and the exponent, so no precision is lost.
     """
-    text = F.trim(c)
-    is_number = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    whole, fraction = F.regexp_extract(text, r"^[+-]?(\d*)", 1), F.regexp_extract(text, r"\.(\d*)", 1)
-    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
-    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)$", 1)
-    beyond = F.when(exponent.startswith("-"), F.lit(-(10**6))).otherwise(F.lit(10**6))  # too long for any integer
-    exponent = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), beyond))
-    places = F.length(fraction) - exponent
-    kept = F.greatest(F.length(digits) - places, F.lit(0))
-    counts = (digits != "") & (places > 0) & (
-        (places > F.length(digits)) | F.substring(digits, kept + 1, F.length(digits)).rlike("[1-9]")
+    exponent = _let(
+        F.regexp_extract(text, r"[eE]([+-]?\d+)$", 1),
+        lambda e: F.when(e == "", F.lit(0)).otherwise(
+            # An exponent that no int holds is too long for any id.
+            F.coalesce(e.try_cast("int"), F.when(e.startswith("-"), F.lit(-(10**6))).otherwise(F.lit(10**6)))
+        ),
     )
-    return is_number, digits, places, counts
+    parts = F.struct(
+        F.regexp_extract(text, r"^[+-]?(\d*)", 1).alias("whole"), F.regexp_extract(text, r"\.(\d*)", 1).alias("fraction"),
+        exponent.alias("exponent"),
+    )
+    number = _let(parts, lambda part: F.struct(
+        F.regexp_replace(F.concat(part["whole"], part["fraction"]), "^0+", "").alias("digits"),
+        (F.length(part["fraction"]) - part["exponent"]).alias("places"),
+    ))
+    return _let(number, lambda x: F.struct(
+        x["digits"].alias("digits"), x["places"].alias("places"),
+        ((x["digits"] != "") & (x["places"] > 0) & (
+            (x["places"] > F.length(x["digits"]))
+            | F.substring(
+                x["digits"], F.greatest(F.length(x["digits"]) - x["places"], F.lit(0)) + 1, F.length(x["digits"])
+            ).rlike("[1-9]")
+        )).alias("fractional"),
+    ))
+
+
+_PLAIN = r"^[+-]?\d{1,18}$"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def to_id(c: Column | str) -> Column:
-    """Text that reads as an integral number becomes a BIGINT; anything else is null."""
-    text = _col(c)
-    is_number, digits, places, counts = _read_number(text)
-    whole = F.when(places > 0, F.substring(digits, F.lit(1), F.length(digits) - places)).otherwise(
-        F.concat(digits, F.repeat(F.lit("0"), F.least(-places, F.lit(20))))
-    )
-    sign = F.when(F.trim(text).startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    value = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(F.concat(sign, whole).try_cast("bigint"))
-    return F.when(is_number & ~counts, value)
+    """Text that reads as an integral number becomes a BIGINT; anything else is null.
+
+    Accepts '7', ' 7 ', '7.0' and '1e3'.
+    """
+
+    def whole(text: Column, x: Column) -> Column:
+        digits, places = x["digits"], x["places"]
+        kept = F.when(places > 0, F.substring(digits, F.lit(1), F.length(digits) - places)).otherwise(
+            F.concat(digits, F.repeat(F.lit("0"), F.least(-places, F.lit(20))))
+        )
+        sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        value = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(F.concat(sign, kept).try_cast("bigint"))
+        return F.when(~x["fractional"], value)
+
+    return _let(F.trim(_col(c)), lambda text: F.when(text.rlike(_PLAIN), text.try_cast("bigint")).when(
+        text.rlike(_NUMBER), _let(_digits(text), lambda x: whole(text, x))
+    ))
 
 
 def is_fractional(c: Column | str) -> Column:
     """True when text reads as a number with a non-zero fraction, such as '7.5'."""
-    is_number, _, _, counts = _read_number(_col(c))
-    return F.coalesce(is_number & counts, F.lit(False))
+    found = _let(F.trim(_col(c)), lambda text: F.when(
+        ~text.rlike(_PLAIN) & text.rlike(_NUMBER), _digits(text)["fractional"]
+    ))
+    return F.coalesce(found, F.lit(False))
 
 
 def parse_amount(c: Column | str, thousands: str = ".") -> Column:
