@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from kilang.plans import addresses, audits, customers, datamart, deliveries, reports, stats, vehicles, views
+from kilang.plans import addresses, audits, customers, datamart, deliveries, reports, sales, stats, vehicles, views
+from kilang.plans.customer_merge import REFERRING, CustomerMaster
 from kilang.sources import jdbc
-from kilang.sources.tables import read_table, scratch_dir
+from kilang.sources.tables import SCHEMAS, Snapshots, read_table, scratch_dir
 
 
 class Sources:
@@ -87,7 +88,27 @@ def top_serviced_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    return Sources(spark, root).curated_addresses()
+    """Write the curated table anew from the whole history, as a snapshot, and read it."""
+    snapshots = Snapshots(spark, scratch_dir(spark, "curated"))
+    snapshots.write(addresses.latest_versions(Sources(spark, root).table("address_history")), 1)
+    return addresses.to_curated(snapshots.read(SCHEMAS["address_history"]))
+
+
+def sales_area_report(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return sales.sales_area_report(src.sales_clean(), src.table("address_history"))
+
+
+def sales_month_close_changes(spark: SparkSession, root: str) -> DataFrame:
+    return sales.month_close_changes(Sources(spark, root).sales_clean())
+
+
+def customer_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge duplicate customers in all tables, published together, and count what each now has."""
+    src = Sources(spark, root)
+    master = CustomerMaster(spark, scratch_dir(spark, "customer-master"))
+    master.merge({name: src.table(name) for name in ("customers_raw", *REFERRING)})
+    return master.overview()
 
 
 def address_snapshot_asof(spark: SparkSession, root: str) -> DataFrame:
@@ -214,12 +235,17 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the loads after the cut-off into the curated table as it stood at the cut-off."""
+    """Merge the loads after the cut-off into the curated table as it stood at the cut-off.
+
+    Both states are snapshots; the old one stays readable until the new one is complete.
+    """
     history = Sources(spark, root).table("address_history")
     cutoff = F.lit(HISTORY_CUTOFF).cast("timestamp_ntz")
-    target = addresses.latest_versions(history.filter(F.col("ingested_at") < cutoff))
-    batch = history.filter(F.col("ingested_at") >= cutoff)
-    return addresses.to_curated(addresses.upsert_latest(target, batch))
+    snapshots = Snapshots(spark, scratch_dir(spark, "curated"))
+    snapshots.write(addresses.latest_versions(history.filter(F.col("ingested_at") < cutoff)), 1)
+    before = snapshots.read(SCHEMAS["address_history"])
+    snapshots.write(addresses.upsert_latest(before, history.filter(F.col("ingested_at") >= cutoff)), 2)
+    return addresses.to_curated(snapshots.read(SCHEMAS["address_history"]))
 
 
 def datamart_refresh(spark: SparkSession, root: str) -> DataFrame:

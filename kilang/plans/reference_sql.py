@@ -500,6 +500,69 @@ UNION ALL SELECT 'service_report', count(*) FROM service_groups
 """
 )
 
+SALES_AREA_REPORT = _with(
+    """
+, daily AS (SELECT DISTINCT customer_id, invoice_date FROM sales_clean WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+ids AS (
+    SELECT DISTINCT d.customer_id AS buyer, d.invoice_date, h.id
+    FROM daily d JOIN address_history h ON h.customer_id = d.customer_id AND CAST(h.created_at AS DATE) <= d.invoice_date
+),
+versions AS (
+    SELECT i.buyer, i.invoice_date, h.*, row_number() OVER (
+        PARTITION BY i.buyer, i.invoice_date, h.id ORDER BY h.created_at DESC, h.ingested_at DESC, h.source_file DESC
+    ) AS newest
+    FROM ids i JOIN address_history h ON h.id = i.id AND CAST(h.created_at AS DATE) <= i.invoice_date
+),
+lived AS (
+    SELECT buyer, invoice_date, province, city, row_number() OVER (
+        PARTITION BY buyer, invoice_date ORDER BY created_at DESC, ingested_at DESC, id DESC
+    ) AS best
+    FROM versions WHERE newest = 1 AND customer_id = buyer
+)
+SELECT strftime(s.invoice_date, '%Y') AS periode, l.province, l.city, count(*) AS sales,
+       CAST(sum(s.price_amount) AS DECIMAL(30,0)) AS total
+FROM sales_clean s LEFT JOIN lived l ON l.buyer = s.customer_id AND l.invoice_date = s.invoice_date AND l.best = 1
+GROUP BY ALL
+"""
+)
+
+SALES_MONTH_CLOSE_CHANGES = _with(
+    f"""
+, classed AS (
+    SELECT strftime(invoice_date, '%Y-%m') AS periode, {PRICE_CLASS_SQL} AS class, upper(strip_accents(model)) AS model, price_amount,
+           coalesce(created_at >= date_trunc('month', invoice_date) + INTERVAL 1 MONTH, false) AS late
+    FROM sales_clean
+)
+SELECT periode, class, model, count(*) FILTER (late) AS late_sales,
+       CAST(sum(price_amount) FILTER (NOT late) AS DECIMAL(30,0)) AS closing_total,
+       CAST(sum(price_amount) AS DECIMAL(30,0)) AS current_total
+FROM classed GROUP BY ALL HAVING count(*) FILTER (late) > 0
+"""
+)
+
+CUSTOMER_MASTER_MERGE = _with(
+    """
+, keyed AS (
+    SELECT r.id, lower(strip_accents(trim(regexp_replace(r.name, '\\s+', ' ', 'g'), ' '))) AS k, c.dob
+    FROM customers_raw r JOIN customers_clean c ON c.id = r.id
+    WHERE r.name IS NOT NULL AND trim(regexp_replace(r.name, '\\s+', ' ', 'g'), ' ') <> '' AND c.dob IS NOT NULL
+),
+kept AS (
+    SELECT r.id, r.name, coalesce(k.first, r.id) AS kept_id
+    FROM customers_raw r LEFT JOIN (SELECT id, min(id) OVER (PARTITION BY k, dob) AS first FROM keyed) k ON k.id = r.id
+),
+sold AS (SELECT k.kept_id, count(*) AS n FROM sales_raw t JOIN kept k ON k.id = t.customer_id GROUP BY 1),
+serviced AS (SELECT k.kept_id, count(*) AS n FROM after_sales_raw t JOIN kept k ON k.id = t.customer_id GROUP BY 1),
+housed AS (SELECT k.kept_id, count(*) AS n FROM address_history t JOIN kept k ON k.id = t.customer_id GROUP BY 1),
+registered AS (SELECT kept_id, count(*) AS n FROM kept GROUP BY 1)
+SELECT k.id, k.name, r.n AS registrations, coalesce(s.n, 0) AS sales, coalesce(v.n, 0) AS services,
+       coalesce(h.n, 0) AS addresses
+FROM kept k JOIN registered r ON r.kept_id = k.id LEFT JOIN sold s ON s.kept_id = k.id
+LEFT JOIN serviced v ON v.kept_id = k.id LEFT JOIN housed h ON h.kept_id = k.id
+WHERE k.id = k.kept_id
+"""
+)
+
 REFERENCE_SQL = {
     "customers_clean": CUSTOMERS_CLEAN,
     "sales_clean": SALES_CLEAN,
@@ -507,6 +570,9 @@ REFERENCE_SQL = {
     "customer_addresses_latest": CUSTOMER_ADDRESSES_LATEST,
     "sales_report": SALES_REPORT,
     "sales_report_yearly": SALES_REPORT_YEARLY,
+    "sales_area_report": SALES_AREA_REPORT,
+    "customer_master_merge": CUSTOMER_MASTER_MERGE,
+    "sales_month_close_changes": SALES_MONTH_CLOSE_CHANGES,
     "service_report": SERVICE_REPORT,
     "address_curated_rebuild": ADDRESS_CURATED_REBUILD,
     "address_snapshot_asof": ADDRESS_SNAPSHOT_ASOF,

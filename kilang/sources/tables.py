@@ -32,6 +32,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "address_drops": _schema(("drop_id", L), ("file_name", S), ("arrived_at", TS)),
     "address_drop_lines": _schema(("drop_id", L), ("line_no", T.IntegerType()), ("line", S)),
+    "branch_drops": _schema(("drop_id", L), ("file_name", S), ("arrived_at", TS), ("content", S)),
 }
 
 CURATED_ADDRESS = _schema(
