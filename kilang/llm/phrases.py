@@ -26,7 +26,7 @@ from kilang.sources.tables import WorkTables, stored
 MIN_COUNT = 100
 LONGEST = 5
 TOP = 2000
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 600_000
 RANGE_PAIRS = 4_000_000
 MAX_FILTER_BITS = 28
 
