@@ -27,8 +27,8 @@ from kilang.sources.tables import WorkTables, stored
 
 SHINGLE = 5
 PERCENT = 75
-BLOCK_KEYS = 2_000_000
-RANGE_KEYS = 4_000_000
+BLOCK_KEYS = 1_000_000
+RANGE_KEYS = 3_000_000
 # Occurrences are counted up to here: rarer shingles come first, all others are equally common.
 COMMON = 16
 
@@ -135,13 +135,18 @@ def _shared_in_range(rows: pa.Table) -> pa.Table:
         order = np.argsort(keys)
         keys, owners = keys[order], owners[order]
         nobody = len(signs)
-        sign = np.append(signs, 0)[owners]  # keys without an owner get a sign of their own
+        del order
+        # Equal sets of several blocks have one number, and one of them speaks for all.
+        distinct, chosen, same = np.unique(signs, return_index=True, return_inverse=True)
+        which = np.append(same, len(distinct)).astype(np.int32)[owners]  # keys without an owner: a number of their own
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        held = np.diff(np.append(first, len(keys)))
-        weight = np.add.reduceat(np.where(owners < 0, COMMON, 1), first)
-        single = (np.minimum.reduceat(sign, first) == np.maximum.reduceat(sign, first)) & (weight < COMMON * held)
-        single, weight = np.repeat(single, held), np.repeat(np.minimum(weight, COMMON), held).astype(np.uint8)
-        _, chosen = np.unique(signs, return_index=True)  # equal sets of several blocks: one speaks for all
+        held = np.diff(np.append(first, len(keys))).astype(np.int32)
+        single = np.minimum.reduceat(which, first) == np.maximum.reduceat(which, first)
+        del which
+        weight = np.add.reduceat(np.where(owners < 0, np.uint8(COMMON), np.uint8(1)), first, dtype=np.int32)
+        single = np.repeat(single & (weight < COMMON * held), held)
+        weight = np.repeat(np.minimum(weight, COMMON).astype(np.uint8), held)
+        del first, held
         speaks = np.zeros(nobody + 1, bool)
         speaks[chosen] = True
         mine = speaks[owners]
