@@ -24,7 +24,8 @@ from kilang.sources.tables import WorkTables
 
 RANGES = 64
 PART_ROWS = 50_000
-PAIRS_PER_ROW = 4
+# Rounds go on while a row has more pairs than this on average.
+PAIRS_PER_ROW = 1000
 # Buckets of more sets are compared in blocks of up to ``TILE``.
 LARGE = 32
 TILE = 200
@@ -89,7 +90,11 @@ def _all_pairs(rows: DataFrame, reach: Column) -> DataFrame:
 
 
 def _tile_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Similar sets in rows of (tile, doc, n, keys) sorted by tile, from one matrix product a tile."""
+    """Links in rows of (tile, doc, n, keys) sorted by tile, from one matrix product a tile.
+
+    Each set is tied to the first of the tile's sets that similar ones lead to, so a group of copies
+    gives as many links as it has members.
+    """
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         docs, at = np.unique(rows["doc"].to_numpy(), return_index=True)
@@ -108,8 +113,14 @@ def _tile_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             has = np.zeros((len(docs), COLUMNS), np.float32)
             has[owner[start:stop], number[start:stop] % COLUMNS] = 1
             common += has @ has.T
-        i, j = np.nonzero(np.triu(100 * common.astype(np.int64) >= percent * (n[:, None] + n[None, :] - common.astype(np.int64)), 1))
-        return pa.RecordBatch.from_arrays([pa.array(docs[i]), pa.array(docs[j])], names=["doc", "doc2"])
+        common = common.astype(np.int64)
+        similar = 100 * common >= percent * (n[:, None] + n[None, :] - common)
+        np.fill_diagonal(similar, True)
+        least, before = np.arange(len(docs)), None
+        while before is None or (least != before).any():
+            before, least = least, np.where(similar, least[None, :], len(docs)).min(axis=1)
+        linked = np.flatnonzero(least != np.arange(len(docs)))
+        return pa.RecordBatch.from_arrays([pa.array(docs[least[linked]]), pa.array(docs[linked])], names=["doc", "doc2"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:

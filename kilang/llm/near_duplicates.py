@@ -100,20 +100,20 @@ def _entries(docs: DataFrame, ranges: int) -> DataFrame:
     return hashed_words(docs).mapInArrow(blocks, schema)
 
 
-def _by_set(signs, sizes, singles, owners, keys, counts) -> pa.Table:
-    """One row per set with its keys and their counts; ``owners`` ascend."""
-    ends = np.searchsorted(owners, np.arange(len(signs) + 1))
+def _by_set(signs, sizes, owners, keys, counts) -> pa.Table:
+    """One row for each set that has any of the keys; ``owners`` ascend."""
+    first = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])) if len(owners) else owners
+    own, ends = owners[first], np.append(first, len(owners))
     cut = lambda data, width: pa.Array.from_buffers(
-        pa.binary(), len(signs), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(data.tobytes())]
+        pa.binary(), len(own), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(data.tobytes())]
     )
     return pa.table({
-        "doc": pa.array(signs), "n": pa.array(sizes.astype(np.int64)), "singles": pa.array(singles.astype(np.int64)),
-        "keys": cut(keys, 8), "counts": cut(counts, 1),
+        "doc": pa.array(signs[own]), "n": pa.array(sizes[own].astype(np.int64)), "keys": cut(keys, 8), "counts": cut(counts, 1),
     })
 
 
 def _shared_in_range(rows: pa.Table) -> pa.Table:
-    """For each set of one hash range: how many shingles no other set has, and the shared ones."""
+    """The shingles of one hash range that other sets have too, for each set that has any."""
     out, signs, sizes, owners, keys, at = [], [], [], [], [], 0
     for row in rows.to_batches():
         for _, known, *data in zip(*[column for column in row.columns]):
@@ -123,7 +123,7 @@ def _shared_in_range(rows: pa.Table) -> pa.Table:
             if known.as_py():
                 order = np.lexsort((key, owner))
                 full = np.full(len(key), COMMON, np.uint8)
-                out.append(_by_set(own, size, np.zeros(len(own)), owner[order], key[order], full))
+                out.append(_by_set(own, size, owner[order], key[order], full))
                 continue
             signs.append(own)
             sizes.append(size)
@@ -149,17 +149,13 @@ def _shared_in_range(rows: pa.Table) -> pa.Table:
         del first, held
         speaks = np.zeros(nobody + 1, bool)
         speaks[chosen] = True
-        mine = speaks[owners]
-        alone = np.bincount(owners[mine & single], minlength=nobody)[chosen]
-        number = np.full(nobody, -1)
-        number[chosen] = np.arange(len(chosen))
-        kept = np.flatnonzero(mine & ~single)
-        kept = kept[np.argsort(number[owners[kept]], kind="stable")]
-        out.append(_by_set(signs[chosen], sizes[chosen], alone, number[owners[kept]], keys[kept], weight[kept]))
+        kept = np.flatnonzero(speaks[owners] & ~single)
+        kept = kept[np.argsort(owners[kept], kind="stable")]
+        out.append(_by_set(signs, sizes, owners[kept], keys[kept], weight[kept]))
     return pa.concat_tables(out)
 
 
-PART = "doc bigint, n bigint, singles bigint, keys binary, counts binary"
+PART = "doc bigint, n bigint, keys binary, counts binary"
 
 
 def _comparable_sets(docs: DataFrame, ranges: int) -> DataFrame:
@@ -167,17 +163,18 @@ def _comparable_sets(docs: DataFrame, ranges: int) -> DataFrame:
     and ``leading``, the rarest of them, one of which every partner has too."""
     parts = _entries(docs, ranges).groupBy("range").applyInArrow(_shared_in_range, PART)
     whole = parts.groupBy("doc").agg(
-        F.first("n").alias("n"), F.sum("singles").alias("singles"),
-        F.collect_list(F.when(F.length("keys") > 0, F.struct("keys", "counts"))).alias("parts"),
-    ).filter(100 * (F.col("n") - F.col("singles")) >= PERCENT * F.col("n"))
+        F.first("n").alias("n"), F.sum(F.length("counts")).alias("shared"),
+        F.collect_list(F.struct("keys", "counts")).alias("parts"),
+    ).filter(100 * F.col("shared") >= PERCENT * F.col("n")).drop("shared")
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, n, singles, parts in zip(*[column.to_pylist() for column in batch.columns]):
+            for doc, n, parts in zip(*[column.to_pylist() for column in batch.columns]):
                 keys, at = np.unique(np.frombuffer(b"".join(x["keys"] for x in parts), np.uint64), return_index=True)
                 counts = np.frombuffer(b"".join(x["counts"] for x in parts), np.uint8)[at]
-                leading = np.lexsort((keys, counts))[: n - _needed(n) + 1 - singles]
+                singles = n - len(keys)  # shingles that no other set has
+                leading = np.lexsort((keys, counts))[: max(n - _needed(n) + 1 - singles, 0)]
                 found.append((doc, n, singles, keys.tobytes(), spread(keys), keys[leading].view(np.int64)))
             if found:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names=names)
