@@ -1,11 +1,11 @@
 """Groups of similar sets: from candidate buckets to connected components.
 
 Sets that fall into one bucket may be similar. A bucket can hold a large share of all sets, so its
-pairs are never listed. Round after round, each set is compared with the one before it in its
-bucket, in a new order each time, which ties large groups together with few comparisons. Only sets
-still in different components are looked at again. What is left is compared whole: small buckets pair
-by pair, large ones in blocks of sets, where a matrix product counts what all pairs have in common. No
-link between components is lost.
+pairs are never listed. Round after round, each set of a large bucket is compared with the one before
+it, in a new order each time, which ties large groups together with few comparisons. Only buckets with
+sets still in different components are looked at again. What is left is compared whole: small buckets
+pair by pair, large ones in blocks of sets, where a matrix product counts what all pairs have in common.
+A bucket's largest component isn't compared with itself. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from kilang.sources.tables import WorkTables
 
 RANGES = 64
 PART_ROWS = 50_000
-# Rounds go on while a row has more pairs than this on average.
-PAIRS_PER_ROW = 1000
 # Buckets of more sets are compared in blocks of up to ``TILE``.
 LARGE = 32
 TILE = 200
@@ -137,9 +135,18 @@ def _tile_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within large buckets. Blocks of sets are compared with each other, so no pairs are listed."""
-    blocks = F.ceil(F.col("held") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    tiled = rows.select("key", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("c"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("c", "component")).alias("main"), F.sum("c").alias("all"))
+    blocks = lambda sets: F.ceil(sets / TILE).cast("int")
+    tiled = rows.join(largest, "key").select(
+        "key", "doc", (F.col("component") == F.col("main.component")).alias("in_main"), F.xxhash64("doc").alias("mixed"),
+        blocks(F.col("main.c")).alias("mains"), blocks(F.col("all") - F.col("main.c")).alias("others"),
+    )
+    # Blocks of the largest component come first and meet only the other blocks; those meet every block.
+    own = F.when(F.col("in_main"), F.pmod("mixed", "mains")).otherwise(F.col("mains") + F.pmod("mixed", "others")).cast("int")
+    last = F.col("mains") + F.col("others") - 1
+    met = F.when(F.col("in_main"), F.sequence("mains", last)).otherwise(F.array_remove(F.sequence(F.lit(0), last), F.col("own")))
+    tiled = tiled.withColumn("own", own).select("key", "doc", "own", F.explode(met).alias("other"))
     tile = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     tiled = tiled.select(tile.alias("tile"), "doc").join(sets.select("doc", "n", "keys"), "doc").select("tile", "doc", "n", "keys")
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(
@@ -169,13 +176,6 @@ def _open(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     ).agg(F.min("place").alias("place"), F.first("held").alias("held"))
 
 
-def _crossing(rows: DataFrame) -> int:
-    """How many pairs of sets from different components the buckets hold."""
-    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    spans = sizes.groupBy("key").agg(((F.pow(F.sum("c"), 2) - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"))
-    return int(spans.agg(F.sum("pairs")).first()[0] or 0)
-
-
 def similar_groups(rows: DataFrame, sets: DataFrame, percent: int, reach: Column, work: WorkTables) -> DataFrame:
     """Connect the sets that share a bucket and have at least ``percent`` of their union in common.
 
@@ -184,12 +184,11 @@ def similar_groups(rows: DataFrame, sets: DataFrame, percent: int, reach: Column
     n, place, n2 and place2 that every similar pair passes in its first common bucket. Returns
     (node, component) for linked sets.
     """
-    few = PAIRS_PER_ROW * rows.count()
     links = tried = rows.sparkSession.createDataFrame([], "doc bigint, doc2 bigint")
     rows = work.store(_open(rows, None), "open")
     turn = 0
-    while _crossing(rows) > few:
-        pairs = _neighbours(rows, turn, reach).join(tried, ["doc", "doc2"], "left_anti")
+    while not (large := rows.filter(F.col("held") > TILE)).isEmpty():
+        pairs = _neighbours(large, turn, reach).join(tried, ["doc", "doc2"], "left_anti")
         pairs = work.store(pairs, f"pairs-{turn}")
         found = work.store(_links(pairs, sets, percent), f"links-{turn}")
         links, tried = links.union(found), tried.union(pairs)

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kilang.llm.linking import similar_groups, spread
 from kilang.llm.shingles import component_ids, hashed_words, set_sizes, shingle_sets
@@ -100,20 +99,30 @@ def _entries(docs: DataFrame, ranges: int) -> DataFrame:
     return hashed_words(docs).mapInArrow(blocks, schema)
 
 
-def _by_set(signs, sizes, owners, keys, counts) -> pa.Table:
-    """One row for each set that has any of the keys; ``owners`` ascend."""
-    first = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])) if len(owners) else owners
-    own, ends = owners[first], np.append(first, len(owners))
-    cut = lambda data, width: pa.Array.from_buffers(
-        pa.binary(), len(own), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(data.tobytes())]
-    )
-    return pa.table({
-        "doc": pa.array(signs[own]), "n": pa.array(sizes[own].astype(np.int64)), "keys": cut(keys, 8), "counts": cut(counts, 1),
-    })
+PART = "part bigint, signatures binary, sizes binary, lengths binary, keys binary, counts binary"
 
 
-def _shared_in_range(rows: pa.Table) -> pa.Table:
-    """The shingles of one hash range that other sets have too, for each set that has any."""
+def _by_part(signs, sizes, owners, keys, counts, parts: int) -> list[tuple]:
+    """The keys of each set, packed into one row for each of ``parts`` that the sets are dealt to."""
+    part = signs.view(np.uint64) % np.uint64(parts)
+    sets = np.argsort(part, kind="stable")
+    place = np.empty(len(signs), np.int32)
+    place[sets] = np.arange(len(signs), dtype=np.int32)
+    order = np.argsort(place[owners], kind="stable")
+    lengths = np.bincount(place[owners], minlength=len(signs)).astype(np.int32)
+    starts = np.searchsorted(part[sets], np.arange(parts + 1, dtype=np.uint64))
+    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))[starts]
+    rows = []
+    for at in np.flatnonzero(np.diff(ends)).tolist():
+        own, held = slice(starts[at], starts[at + 1]), order[ends[at] : ends[at + 1]]
+        used = lengths[own] > 0
+        columns = [signs[sets[own]][used], sizes[sets[own]][used], lengths[own][used], keys[held], counts[held]]
+        rows.append((at, *[column.tobytes() for column in columns]))
+    return rows
+
+
+def _shared_in_range(rows: pa.Table, parts: int) -> pa.Table:
+    """The shingles of one hash range that other sets have too, dealt to ``parts`` by set."""
     out, signs, sizes, owners, keys, at = [], [], [], [], [], 0
     for row in rows.to_batches():
         for _, known, *data in zip(*[column for column in row.columns]):
@@ -121,9 +130,7 @@ def _shared_in_range(rows: pa.Table) -> pa.Table:
                 np.frombuffer(x.as_buffer(), kind) for x, kind in zip(data, (np.int64, np.int32, np.int32, np.uint64))
             ]
             if known.as_py():
-                order = np.lexsort((key, owner))
-                full = np.full(len(key), COMMON, np.uint8)
-                out.append(_by_set(own, size, owner[order], key[order], full))
+                out += _by_part(own, size, owner, key, np.full(len(key), COMMON, np.uint8), parts)
                 continue
             signs.append(own)
             sizes.append(size)
@@ -150,38 +157,48 @@ def _shared_in_range(rows: pa.Table) -> pa.Table:
         speaks = np.zeros(nobody + 1, bool)
         speaks[chosen] = True
         kept = np.flatnonzero(speaks[owners] & ~single)
-        kept = kept[np.argsort(owners[kept], kind="stable")]
-        out.append(_by_set(signs, sizes, owners[kept], keys[kept], weight[kept]))
-    return pa.concat_tables(out)
+        out += _by_part(signs, sizes, owners[kept], keys[kept], weight[kept], parts)
+    kinds = [pa.int64()] + 5 * [pa.binary()]
+    names = ["part", "signatures", "sizes", "lengths", "keys", "counts"]
+    return pa.table([pa.array([row[at] for row in out], kind) for at, kind in enumerate(kinds)], names=names)
+
 
+SETS = {
+    "doc": pa.int64(), "n": pa.int64(), "singles": pa.int64(), "keys": pa.binary(), "spread": pa.binary(),
+    "leading": pa.list_(pa.int64()),
+}
 
-PART = "doc bigint, n bigint, keys binary, counts binary"
+
+def _whole_sets(rows: pa.Table) -> pa.Table:
+    """The sets of one part that share enough shingles to have a partner, put together from all ranges."""
+    signs, sizes, lengths, keys, counts = [
+        np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (
+            ("signatures", np.int64), ("sizes", np.int32), ("lengths", np.int32), ("keys", np.uint64), ("counts", np.uint8)
+        )
+    ]
+    docs, chosen, same = np.unique(signs, return_index=True, return_inverse=True)
+    owners = np.repeat(same.astype(np.int32), lengths)
+    order = np.lexsort((keys, owners))
+    owners, keys, counts = owners[order], keys[order], counts[order]
+    once = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))  # copies may send a shingle twice
+    owners, keys, counts = owners[once], keys[once], counts[once]
+    sizes, shared = sizes[chosen].astype(np.int64), np.bincount(owners, minlength=len(docs))
+    ends, found = np.append(0, np.cumsum(shared)), []
+    for at in np.flatnonzero(100 * shared >= PERCENT * sizes).tolist():
+        own, n = slice(ends[at], ends[at + 1]), int(sizes[at])
+        singles = n - int(shared[at])  # shingles that no other set has
+        leading = np.lexsort((keys[own], counts[own]))[: max(n - _needed(n) + 1 - singles, 0)]
+        found.append((docs[at], n, singles, keys[own].tobytes(), spread(keys[own]), keys[own][leading].view(np.int64)))
+    columns = [pa.array([row[at] for row in found], kind) for at, kind in enumerate(SETS.values())]
+    return pa.table(columns, names=list(SETS))
 
 
 def _comparable_sets(docs: DataFrame, ranges: int) -> DataFrame:
     """Sets that share enough shingles to have a partner: doc, n, shared ``keys``, their ``spread``
     and ``leading``, the rarest of them, one of which every partner has too."""
-    parts = _entries(docs, ranges).groupBy("range").applyInArrow(_shared_in_range, PART)
-    whole = parts.groupBy("doc").agg(
-        F.first("n").alias("n"), F.sum(F.length("counts")).alias("shared"),
-        F.collect_list(F.struct("keys", "counts")).alias("parts"),
-    ).filter(100 * F.col("shared") >= PERCENT * F.col("n")).drop("shared")
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc, n, parts in zip(*[column.to_pylist() for column in batch.columns]):
-                keys, at = np.unique(np.frombuffer(b"".join(x["keys"] for x in parts), np.uint64), return_index=True)
-                counts = np.frombuffer(b"".join(x["counts"] for x in parts), np.uint8)[at]
-                singles = n - len(keys)  # shingles that no other set has
-                leading = np.lexsort((keys, counts))[: max(n - _needed(n) + 1 - singles, 0)]
-                found.append((doc, n, singles, keys.tobytes(), spread(keys), keys[leading].view(np.int64)))
-            if found:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names=names)
-
-    names = ["doc", "n", "singles", "keys", "spread", "leading"]
+    parts = _entries(docs, ranges).groupBy("range").applyInArrow(lambda rows: _shared_in_range(rows, ranges), PART)
     schema = "doc bigint, n bigint, singles bigint, keys binary, spread binary, leading array<bigint>"
-    return whole.mapInArrow(merged, schema)
+    return parts.groupBy("part").applyInArrow(_whole_sets, schema)
 
 
 def _in_reach() -> Column:

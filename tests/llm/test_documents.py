@@ -131,7 +131,7 @@ def test_near_duplicates_in_small_blocks(spark, copies, monkeypatch):
 
 
 def test_large_groups_are_linked_in_rounds(spark, copies, monkeypatch):
-    for name, small in (("PAIRS_PER_ROW", 0), ("LARGE", 2), ("TILE", 7), ("COLUMNS", 64)):
+    for name, small in (("LARGE", 2), ("TILE", 7), ("COLUMNS", 64)):
         monkeypatch.setattr(linking, name, small)
     got = near_duplicates.duplicate_groups(spark.createDataFrame(copies, SCHEMA)).collect()
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got} == groups_by_hand(copies, 5, 75)
