@@ -32,11 +32,29 @@ def text_parts(text: Column) -> Column:
     ))
 
 
-def flatten(part: Column, place: Column) -> Column:
-    """What one part adds to the formatted turn; unknown kinds are treated as documents."""
+def placeholder(part: Column, place: Column) -> Column:
+    """What stands for a part that is not text; unknown kinds are treated as documents."""
     kind = F.when(part["kind"].isin(*KINDS), part["kind"]).otherwise("document")
-    placeholder = F.concat(F.lit("<|"), kind, F.lit(":"), place.cast("string"), F.lit("|>"))
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+    return F.concat(F.lit("<|"), kind, F.lit(":"), place.cast("string"), F.lit("|>"))
+
+
+def flatten(parts: Column) -> Column:
+    """The content of a turn as written.
+
+    Neighbouring texts are joined before they are escaped, so a control string split over them stays text.
+    """
+
+    def add(written: Column, x: Column) -> Column:
+        part, text = x["part"], written["text"]
+        return F.when(part["kind"] == "text", F.struct(
+            written["done"].alias("done"), F.concat(text, F.coalesce(part["text"], F.lit(""))).alias("text")
+        )).otherwise(F.struct(
+            F.concat(written["done"], escape(text), placeholder(part, x["at"])).alias("done"), F.lit("").alias("text")
+        ))
+
+    numbered = F.transform(parts, lambda part, at: F.struct(part.alias("part"), at.alias("at")))
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(numbered, nothing, add, lambda written: F.concat(written["done"], escape(written["text"])))
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -50,7 +68,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     """
     parts = F.coalesce("parts", F.array().cast(turns.schema["parts"].dataType))
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"))
-    rows = rows.select("*", F.array_join(F.transform("parts", flatten), "").alias("content"))
+    rows = rows.select("*", flatten(F.col("parts")).alias("content"))
     head = F.concat(F.lit(START), escape(F.replace("role", F.lit("\n"), F.lit("\\n"))), F.lit("\n"))
     rows = rows.withColumn("head", head)
     length = F.length("head") + F.length("content") + F.lit(len(END))
