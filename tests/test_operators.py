@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import unicodedata
 import uuid
 
 from pyspark.sql import functions as F
@@ -47,6 +48,9 @@ def test_connected_components_match_union_find(spark):
     edges = [(rng.randint(1, 60), f"V{rng.randint(1, 45)}") for _ in range(90)]
     # A long resale chain: customer i and i+1 share vehicle C<i>.
     edges += [(100 + i, f"C{i}") for i in range(12)] + [(101 + i, f"C{i}") for i in range(12)]
+    # The same kind of chain with customers in descending and in shuffled order.
+    for first, chain in ((300, list(range(40))[::-1]), (400, rng.sample(range(40), 40))):
+        edges += [(first + chain[i + side], f"D{first + i}") for i in range(39) for side in (0, 1)]
     df = spark.createDataFrame(edges, "customer_id long, vin string")
     got = {r["customer_id"]: (r["group_id"], r["group_size"]) for r in connected_components(df, "customer_id", "vin").collect()}
     assert got == union_find_groups(edges)
@@ -85,16 +89,21 @@ def test_sample_is_reproducible_and_near_one_percent(spark, sf001):
     assert len({tuple(r) for r in a}) == len(a)
 
 
+def folded(text):
+    """Without case and accents."""
+    return "".join(c for c in unicodedata.normalize("NFD", text.casefold()) if not unicodedata.combining(c))
+
+
 def test_quantiles_within_rank_tolerance(spark, sf001):
     clean = jobs.Sources(spark, sf001).sales_clean()
     got = {r["model"]: r for r in stats.price_quantiles_by_model(clean).collect()}
     amounts = {}
     for r in clean.filter("price_amount > 0 and model is not null").collect():
-        amounts.setdefault(r["model"].upper(), []).append(r["price_amount"])
+        amounts.setdefault(folded(r["model"]), []).append(r["price_amount"])
+    assert sorted(map(folded, got)) == sorted(amounts)
     for r in got.values():
-        values = sorted(amounts.get(r["model"].upper(), []))
-        if r["model"] != r["model"].upper() or not values or len(values) != r["n"]:
-            continue
+        values = sorted(amounts[folded(r["model"])])
+        assert len(values) == r["n"]
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             target = math.ceil(q * r["n"])
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
