@@ -3,9 +3,10 @@
 A stream that must replace a kept row when a better copy arrives later (an earlier capture
 time, a null capture time) cannot use watermark-based de-duplication, which only drops late
 copies. Instead each micro-batch merges into a table that holds the current winner per key.
-The table is partitioned by a hash bucket of the key, and a batch rewrites only the buckets
-its rows fall in, through dynamic partition overwrite, so the cost of a batch follows the
-batch and the touched buckets, not the whole table.
+The table is split by a hash bucket of the key, and a batch writes a new version of only the
+buckets its rows fall in, so the cost of a batch follows the batch and the touched buckets, not
+the whole table. A version counts from the moment its ``_SUCCESS`` marker exists: after a crash
+during the write, readers and the next batch still find every bucket as it was.
 
 Merging is idempotent (the winner of winner-plus-batch is stable), so replaying a batch
 after a failure leaves the table unchanged.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilang.operators.dedupe import keep_first
-from kilang.sources.tables import ensure_checkpoint_dir, list_dir, table_exists
+from kilang.sources.tables import ensure_checkpoint_dir, list_dir, remove, table_exists
 
 BUCKET = "__bucket"
 SOURCE = "__from_batch"
@@ -41,8 +42,59 @@ def digits_bucket(text_keys: Sequence[str], exact_keys: Sequence[str], buckets:
     return F.pmod(F.xxhash64(F.lit(0), *parts), F.lit(buckets)).cast("int")
 
 
+class BucketVersions:
+    """A table in hash buckets, each with versions of its own: ``<root>/v=<n>/__bucket=<b>``.
+
+    The newest complete version of each bucket makes up the table. A bucket can't become empty
+    again, as its last rows would come back. The version before the newest stays for readers that
+    still have it open; older ones go if this object wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.written: set[int] = set()
+
+    def versions(self) -> dict[int, set[int]]:
+        """The complete versions, oldest first, with the buckets that each one holds."""
+        found = sorted(int(name[2:]) for name in list_dir(self.spark, self.root) if name.startswith("v="))
+        held = {v: list_dir(self.spark, f"{self.root}/v={v}") for v in found}
+        start = f"{BUCKET}="
+        return {
+            v: {int(name[len(start):]) for name in names if name.startswith(start)}
+            for v, names in held.items() if "_SUCCESS" in names
+        }
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        newest = {b: v for v, held in self.versions().items() for b in held}
+        paths = [f"{self.root}/v={v}/{BUCKET}={b}" for b, v in newest.items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Replace the buckets that ``df`` has rows of (column ``__bucket``) by its rows."""
+        df.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy(BUCKET).parquet(f"{self.root}/v={version}")
+        self.written.add(version)
+        self._clear()
+
+    def _clear(self) -> None:
+        newer: dict[int, int] = {}
+        for version, held in reversed(self.versions().items()):
+            old = {b for b in held if newer.get(b, 0) >= 2}
+            for b in held:
+                newer[b] = newer.get(b, 0) + 1
+            if version not in self.written or not old:
+                continue
+            for path in [f"v={version}"] if old == held else [f"v={version}/{BUCKET}={b}" for b in old]:
+                remove(self.spark, f"{self.root}/{path}")
+
+
 class KeyedState:
-    """Current winner per key, stored as Parquet partitioned by ``__bucket``."""
+    """Current winner per key, stored in hash buckets of the key."""
 
     def __init__(
         self,
@@ -54,28 +106,14 @@ class KeyedState:
         bucket: Callable[[], Column],
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = BucketVersions(spark, root, schema)
         self.schema = schema
         self.keys = keys
         self.order = order
         self.bucket = bucket
 
-    def _stored(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-
-    def exists(self) -> bool:
-        return any(name.startswith(f"{BUCKET}=") for name in list_dir(self.spark, self.root))
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self._stored())
-        df = self.spark.read.schema(self._stored()).parquet(self.root)
-        if buckets is not None:
-            df = df.filter(F.col(BUCKET).isin(buckets))
-        return df
-
     def current(self) -> DataFrame:
-        return self.read().drop(BUCKET)
+        return self.table.read()
 
     def merge(self, batch: DataFrame) -> "MergePlan":
         """Plan the merge of ``batch``: old and new winners of the keys it touches.
@@ -96,7 +134,7 @@ class KeyedState:
             empty = self.spark.createDataFrame([], self.schema)
             return MergePlan(empty, empty, lambda: None)
         best = keep_first(batch, self.keys(), self.order()).withColumn(SOURCE, F.lit(1))
-        before = self.read(touched).withColumn(SOURCE, F.lit(0))
+        before = self.table.read(touched).withColumn(BUCKET, self.bucket()).withColumn(SOURCE, F.lit(0))
         by_key = Window.partitionBy(*self.keys())
         ranked = Window.partitionBy(*self.keys()).orderBy(*self.order())
         tagged = (
@@ -111,13 +149,7 @@ class KeyedState:
         new = tagged.filter((F.col(RANK) == 1) & F.col(TOUCHED)).select(*payload)
 
         def commit() -> None:
-            (
-                merged.repartition(BUCKET)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.root)
-            )
+            self.table.write(merged, max(self.table.versions(), default=-1) + 1)
 
         return MergePlan(old, new, commit)
 
@@ -134,7 +166,7 @@ class MergePlan:
 class VersionedTable:
     """A small table kept as one complete version per micro-batch: ``<root>/v=<batch_id>``.
 
-    A batch's version is written once; a replay finds it committed and leaves it alone.
+    A replayed batch writes its version again.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -149,11 +181,8 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def has(self, version: int) -> bool:
-        return version in self.versions()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        vs = [v for v in self.versions() if before is None or v < before]
+    def read(self) -> DataFrame:
+        vs = self.versions()
         if not vs:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={vs[-1]}")

@@ -26,7 +26,7 @@ from kilang.plans import views
 from kilang.plans.customers import CustomerTable
 from kilang.sources.landing import path_key
 from kilang.sources.tables import SCHEMAS
-from kilang.streaming.state import DEFAULT_BUCKETS, KeyedState, VersionedTable, digits_bucket
+from kilang.streaming.state import BUCKET, DEFAULT_BUCKETS, BucketVersions, KeyedState, VersionedTable, digits_bucket
 
 SUM_TYPE = "decimal(38,0)"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -106,7 +106,8 @@ class GroupedTotals:
     """Running per-group totals kept exact under replacement of kept rows.
 
     Each batch turns the old winners it displaced into negative contributions and the new
-    winners into positive ones, and adds them to the previous version of the totals. Totals
+    winners into positive ones, and adds them to the totals of the hash buckets they fall in;
+    other buckets aren't read or written. Groups that have lost all rows stay with zeros. Totals
     are kept per exact spelling of ``folded`` (a plain hash aggregate); ``read`` combines the
     spellings that compare equal ignoring case and accents and shows the smallest spelling
     that still has rows.
@@ -114,8 +115,9 @@ class GroupedTotals:
 
     def __init__(
         self, spark: SparkSession, root: str, exact: list[tuple[str, T.DataType]], folded: str,
-        amount: str | None,
+        amount: str | None, buckets: int = DEFAULT_BUCKETS,
     ):
+        self.buckets = buckets
         self.exact = exact
         self.folded = folded
         self.amount = amount
@@ -125,7 +127,7 @@ class GroupedTotals:
             T.StructField("total", T.DecimalType(38, 0)),
             T.StructField("amounts", T.LongType()),
         ]
-        self.table = VersionedTable(spark, root, T.StructType(fields))
+        self.table = BucketVersions(spark, root, T.StructType(fields))
 
     def _names(self) -> list[str]:
         return [n for n, _ in self.exact]
@@ -143,19 +145,24 @@ class GroupedTotals:
 
     def apply(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Publish the totals after ``batch_id`` unless a replay already did."""
-        if self.table.has(batch_id):
+        if max(self.table.versions(), default=-1) >= batch_id:
             return
+        names = [*self._names(), self.folded]
+        bucket = F.pmod(F.xxhash64(*names), F.lit(self.buckets)).cast("int")
         delta = self.contributions(old, -1).unionByName(self.contributions(new, 1))
-        current = self.table.read(before=batch_id).unionByName(delta).groupBy(*self._names(), self.folded).agg(
+        touched = [r[0] for r in delta.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        current = self.table.read(touched).unionByName(delta).groupBy(*names).agg(
             F.sum("rows").cast("bigint").alias("rows"),
             F.sum("total").cast(SUM_TYPE).alias("total"),
             F.sum("amounts").cast("bigint").alias("amounts"),
         )
-        self.table.write(current.filter(F.col("rows") != 0), batch_id)
+        self.table.write(current.withColumn(BUCKET, bucket), batch_id)
 
     def read(self) -> DataFrame:
         """Totals per group, spellings of ``folded`` combined ignoring case and accents."""
-        return self.table.read().groupBy(*self._names(), fold(self.folded).alias("__fold")).agg(
+        return self.table.read().filter("rows != 0").groupBy(*self._names(), fold(self.folded).alias("__fold")).agg(
             F.min(self.folded).alias(self.folded),
             F.sum("rows").cast("bigint").alias("rows"),
             F.sum("total").cast(SUM_TYPE).alias("total"),
@@ -218,7 +225,7 @@ class SalesReportStream(SalesDedupeStream):
         super().__init__(spark, root, buckets)
         self.totals = GroupedTotals(
             spark, f"{self.root}/report", [("periode", T.StringType()), ("class", T.StringType())], "model",
-            "price_amount",
+            "price_amount", buckets,
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -245,7 +252,9 @@ class DailySalesStream(SalesDedupeStream):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, buckets)
-        self.totals = GroupedTotals(spark, f"{self.root}/daily", [("invoice_date", T.DateType())], "model", "price_amount")
+        self.totals = GroupedTotals(
+            spark, f"{self.root}/daily", [("invoice_date", T.DateType())], "model", "price_amount", buckets
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as rows:
@@ -268,7 +277,8 @@ class ServiceCountsStream(TicketDedupeStream):
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, buckets)
         self.totals = GroupedTotals(
-            spark, f"{self.root}/counts", [("periode", T.StringType()), ("customer_id", T.LongType())], "vin", None
+            spark, f"{self.root}/counts", [("periode", T.StringType()), ("customer_id", T.LongType())], "vin", None,
+            buckets,
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -128,3 +128,30 @@ def test_merging_a_batch_twice_changes_nothing(spark):
     assert again.old.count() == again.new.count()
     again.commit()
     assert sorted(map(str, state.current().collect())) == first
+
+
+def test_a_crash_during_commit_leaves_the_state_as_it_was(spark):
+    root = tempfile.mkdtemp(prefix="kilang-state-")
+    state = streams.ticket_state(spark, root, buckets=2)
+    state.merge(spark.createDataFrame(TICKETS[:3], SCHEMAS["after_sales_raw"])).commit()
+    before = sorted(map(str, state.current().collect()))
+    rest = spark.createDataFrame(TICKETS[3:], SCHEMAS["after_sales_raw"])
+    state.merge(rest).commit()
+    os.remove(os.path.join(root, "v=1", "_SUCCESS"))  # as if the write had stopped before its end
+    restarted = streams.ticket_state(spark, root, buckets=2)
+    assert sorted(map(str, restarted.current().collect())) == before
+    restarted.merge(rest).commit()
+    clean = views.after_sales_clean(spark.createDataFrame(TICKETS, SCHEMAS["after_sales_raw"]))
+    got = streams.clean_tickets(restarted.current()).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in clean.collect()])
+
+
+def test_replaced_versions_go_and_untouched_buckets_stay(spark):
+    root = tempfile.mkdtemp(prefix="kilang-state-")
+    state = streams.ticket_state(spark, root, buckets=64)
+    for turn in range(5):
+        rows = [("T1", "V1", turn, "MARLO", D(2025, 1, 2), "PM", T0 - dt.timedelta(days=turn))]
+        rows += [("T2", "V2", 2, "MARLO", D(2025, 1, 2), "PM", T0)] if turn == 0 else []
+        state.merge(spark.createDataFrame(rows, SCHEMAS["after_sales_raw"])).commit()
+    assert list(state.table.versions()) == [0, 3, 4]
+    assert sorted((r["service_ticket"], r["customer_id"]) for r in state.current().collect()) == [("T1", 4), ("T2", 2)]
