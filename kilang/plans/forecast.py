@@ -289,9 +289,8 @@ def vehicle_return_model(sales_clean: DataFrame, after_sales_clean: DataFrame) -
     ROC curve on the cut-off one year before the end (held out, later in time), then scores
     every vehicle at the end of the data. Returns the scores and the held-out AUC.
     """
-    end = after_sales_clean.agg(F.max("service_date")).first()[0]
-    train_cut = end.replace(year=end.year - 2)
-    test_cut = end.replace(year=end.year - 1)
+    last = F.max("service_date")
+    end, test_cut, train_cut = after_sales_clean.agg(last, F.add_months(last, -12), F.add_months(last, -24)).first()
     train = return_features(sales_clean, after_sales_clean, train_cut)
     test = return_features(sales_clean, after_sales_clean, test_cut)
     model = return_pipeline().fit(train)

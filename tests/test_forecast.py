@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,14 @@ def test_return_model_ranks_held_out_vehicles(spark, sf001):
     scored, auc = forecast.vehicle_return_model(sales, services)
     assert auc > 0.7
     assert scored.filter((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
+
+
+def test_return_model_takes_data_that_end_on_a_leap_day(spark):
+    # Made-up vehicles: every second one comes for service each June, one on the last day.
+    sold = [(f"V{i}", "MARLO", dt.date(2020, 1, 1), Decimal(100 + i)) for i in range(10)]
+    sales = spark.createDataFrame(sold, "vin string, model string, invoice_date date, price_amount decimal(20,0)")
+    visits = [(f"V{i}", dt.date(year, 6, 1)) for i in range(0, 10, 2) for year in (2021, 2022, 2023)]
+    services = spark.createDataFrame([*visits, ("V0", dt.date(2024, 2, 29))], "vin string, service_date date")
+    scored, auc = forecast.vehicle_return_model(sales, services)
+    assert auc == 1.0
+    assert {r["vin"]: r["predicted_return"] for r in scored.collect()} == {f"V{i}": 1 - i % 2 for i in range(10)}
