@@ -70,3 +70,32 @@ def canonical_spelling(df: DataFrame, column: str, limit: int = BROADCAST_SPELLI
         mapping = F.broadcast(mapping)
     joined = df.join(mapping, df[column] == mapping["__spelling"], "left")
     return joined.withColumn(column, F.col("__canonical")).drop("__spelling", "__canonical")
+
+
+# Text of these characters only: two of them compare equal ignoring case and accents exactly
+# where their lower-case forms are the same string.
+PLAIN_TEXT = r"^[ -~]*\z"
+
+
+def with_folded_key(df: DataFrame, column: str, key: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``key``, a plain string that is equal where ``column`` is equal ignoring case and accents.
+
+    Comparing and sorting plain strings takes a fraction of the time that collated ones take. Plain
+    text gets its lower-case form. Only where other text occurs, its spellings are matched with the
+    rest under the collation, once each. ``among`` holds the rows whose spellings count, if not only
+    those of ``df``; keys of different calls don't compare. Null stays null.
+    """
+    lower = F.lower(column)
+    among = (df if among is None else among).select(F.col(column).alias("__text")).filter(F.col("__text").isNotNull())
+    plain = F.col("__text").rlike(PLAIN_TEXT)
+    others = among.filter(~plain).select(F.col("__text").alias("__spelling")).distinct()
+    if others.isEmpty():
+        return df.withColumn(key, lower)
+    same = fold("__spelling") == fold("__text")
+    matched = others.join(among.filter(plain), same).groupBy("__spelling").agg(F.min(F.lower("__text")).alias("__plain"))
+    smallest = F.min("__spelling").over(Window.partitionBy(fold("__spelling")))
+    keys = others.withColumn("__smallest", smallest).join(matched, "__spelling", "left").select(
+        "__spelling", F.coalesce("__plain", "__smallest").alias("__key")
+    )
+    joined = df.join(keys, df[column] == keys["__spelling"], "left")
+    return joined.withColumn(key, F.coalesce("__key", lower)).drop("__spelling", "__key")

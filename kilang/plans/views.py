@@ -14,8 +14,12 @@ from kilang.functions.bands import customer_type
 from kilang.functions.dates import parse_dob
 from kilang.functions.numbers import AMOUNT_TYPE, parse_amount
 from kilang.functions.text import fold, normalize_code, trim_spaces
+from kilang.operators.aggregate import with_folded_key
 from kilang.operators.dedupe import keep_first, spread_thin_input, tie_breakers
 
+TICKET_KEY = "__ticket"
+
+
 def customers_clean(customers_raw: DataFrame) -> DataFrame:
     """One row per raw customer: trimmed name, parsed birth date, corporate or individual."""
     name = trim_spaces("name")
@@ -68,7 +72,8 @@ def ticket_order() -> list:
 
 def earliest_tickets(after_sales_raw: DataFrame) -> DataFrame:
     """The first capture of each service ticket; later corrections are ignored."""
-    return keep_first(spread_thin_input(after_sales_raw), [fold("service_ticket")], ticket_order())
+    keyed = with_folded_key(spread_thin_input(after_sales_raw), "service_ticket", TICKET_KEY, among=after_sales_raw)
+    return keep_first(keyed, [TICKET_KEY], ticket_order()).drop(TICKET_KEY)
 
 
 def after_sales_clean(after_sales_raw: DataFrame) -> DataFrame:

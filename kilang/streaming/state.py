@@ -94,7 +94,11 @@ class BucketVersions:
 
 
 class KeyedState:
-    """Current winner per key, stored in hash buckets of the key."""
+    """Current winner per key, stored in hash buckets of the key.
+
+    ``keyed`` adds the columns that ``keys`` needs besides the stored ones. It gets the rows and those
+    among which their keys are compared.
+    """
 
     def __init__(
         self,
@@ -104,6 +108,7 @@ class KeyedState:
         keys: Callable[[], list[Column]],
         order: Callable[[], list[Column]],
         bucket: Callable[[], Column],
+        keyed: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, among: rows,
     ):
         self.spark = spark
         self.table = BucketVersions(spark, root, schema)
@@ -111,6 +116,7 @@ class KeyedState:
         self.keys = keys
         self.order = order
         self.bucket = bucket
+        self.keyed = keyed
 
     def current(self) -> DataFrame:
         return self.table.read()
@@ -133,14 +139,17 @@ class KeyedState:
         if not touched:
             empty = self.spark.createDataFrame([], self.schema)
             return MergePlan(empty, empty, lambda: None)
-        best = keep_first(batch, self.keys(), self.order()).withColumn(SOURCE, F.lit(1))
-        before = self.table.read(touched).withColumn(BUCKET, self.bucket()).withColumn(SOURCE, F.lit(0))
+        columns = batch.columns
+        best = keep_first(self.keyed(batch, batch), self.keys(), self.order()).select(*columns, F.lit(1).alias(SOURCE))
+        before = self.table.read(touched).withColumn(BUCKET, self.bucket())
+        among = before.unionByName(batch)
         by_key = Window.partitionBy(*self.keys())
         ranked = Window.partitionBy(*self.keys()).orderBy(*self.order())
         tagged = (
-            before.unionByName(best)
+            self.keyed(before.withColumn(SOURCE, F.lit(0)).unionByName(best), among)
             .withColumn(RANK, F.row_number().over(ranked))
             .withColumn(TOUCHED, F.max(SOURCE).over(by_key) == 1)
+            .select(*columns, SOURCE, RANK, TOUCHED)
             .checkpoint()
         )
         payload = self.schema.fieldNames()

@@ -21,6 +21,7 @@ from kilang.functions.bands import price_class, service_priority
 from kilang.functions.dates import period
 from kilang.functions.numbers import AMOUNT_TYPE, parse_amount
 from kilang.functions.text import fold, normalize_code
+from kilang.operators.aggregate import with_folded_key
 from kilang.plans import ingest as address_ingest
 from kilang.plans import views
 from kilang.plans.customers import CustomerTable
@@ -75,9 +76,10 @@ def ticket_state(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
     """First capture per service ticket, as after_sales_clean keeps it."""
     return KeyedState(
         spark, root, SCHEMAS["after_sales_raw"],
-        keys=lambda: [fold("service_ticket")],
+        keys=lambda: [F.col(views.TICKET_KEY)],
         order=lambda: views.ticket_order(),
         bucket=lambda: digits_bucket(["service_ticket"], [], buckets),
+        keyed=lambda rows, among: with_folded_key(rows, "service_ticket", views.TICKET_KEY, among),
     )
 
 

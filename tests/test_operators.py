@@ -9,8 +9,11 @@ import unicodedata
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kilang import jobs
+from kilang.functions.text import fold
+from kilang.operators.aggregate import with_folded_key
 from kilang.operators.graph import connected_components
 from kilang.plans import deliveries, stats, vehicles, views
 from kilang.sources import jdbc
@@ -153,3 +156,17 @@ def test_top_one_per_key_is_limited_before_the_shuffle(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = jobs.address_snapshot_asof(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ingested_at), LessThanOrEqual(ingested_at" in plan
+
+
+def test_folded_keys_group_as_the_collation_does(spark):
+    texts = ["T1", "t1", "TÉ1", "te1", "Ж1", "ж1", "１2", "12", None, "", "a b", "a\x01b", "AB", "ß", "ss", "x\n", "x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+
+    def groups(df, key):
+        return sorted(sorted(map(repr, r[1])) for r in df.groupBy(key).agg(F.collect_list(F.struct("t"))).collect())
+
+    keyed = with_folded_key(rows, "t", "key")
+    assert keyed.schema["key"].dataType == T.StringType()
+    assert groups(keyed, "key") == groups(rows, fold("t"))
+    plain = rows.filter(F.col("t").isin("T1", "t1", "a b"))
+    assert groups(with_folded_key(plain, "t", "key"), "key") == groups(plain, fold("t"))
