@@ -33,8 +33,11 @@ def customers_clean(customers_raw: DataFrame) -> DataFrame:
 
 
 def sale_key() -> list:
-    """Key of one sale: vin, customer, model, invoice day and the price text as typed."""
-    return [fold("vin"), F.col("customer_id"), fold("model"), F.col("invoice_date"), fold("price")]
+    """Key of one sale: customer, invoice day, vin, model and the price text as typed.
+
+    Sorting compares customers and days first, so the slower text comparisons are few.
+    """
+    return [F.col("customer_id"), F.col("invoice_date"), fold("vin"), fold("model"), fold("price")]
 
 
 def sale_order() -> list:
