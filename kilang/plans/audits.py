@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 from kilang.functions.dates import dob_is_placeholder, parse_dob
 from kilang.functions.numbers import parse_amount
-from kilang.functions.text import fold, normalize_code, strip_accents_upper
-from kilang.operators.aggregate import count_where
-from kilang.plans.views import sale_key
+from kilang.functions.text import normalize_code, strip_accents_upper
+from kilang.operators.aggregate import count_where, with_folded_key
+from kilang.plans.views import TICKET_KEY, sale_key
 
 # Price text written the clean way: digits in groups of three separated by dots, or plain digits.
 PLAIN_PRICE = r"^(\d{1,3}(\.\d{3})*|\d+)$"
@@ -45,15 +45,21 @@ def sales_duplicate_audit(sales_raw: DataFrame) -> DataFrame:
 
 
 def ticket_correction_audit(after_sales_raw: DataFrame) -> DataFrame:
-    """Tickets sent more than once: copies, spellings, distinct dates and service codes."""
-    grouped = after_sales_raw.groupBy(fold("service_ticket").alias("__ticket")).agg(
+    """Tickets sent more than once: copies, spellings, distinct dates and service codes.
+
+    Most tickets are sent once. They are left out first, as distinct counts copy each row several times.
+    """
+    keyed = with_folded_key(after_sales_raw, "service_ticket", TICKET_KEY)
+    repeated = keyed.groupBy(F.col(TICKET_KEY).alias("__repeated")).agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
+    rows = keyed.join(repeated, F.col(TICKET_KEY).eqNullSafe(F.col("__repeated")), "left_semi")
+    grouped = rows.groupBy(TICKET_KEY).agg(
         F.min("service_ticket").alias("ticket"),
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("service_ticket").alias("spellings"),
         F.countDistinct("service_date").alias("dates"),
         F.countDistinct(normalize_code("service_type")).alias("types"),
     )
-    return grouped.filter(F.col("copies") >= 2).select(
+    return grouped.select(
         "ticket", "copies", F.col("spellings").cast("bigint"), F.col("dates").cast("bigint"),
         F.col("types").cast("bigint"),
     )
