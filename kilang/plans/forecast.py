@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from kilang.functions.bands import price_class, service_priority
 from kilang.functions.text import fold
 from kilang.plans import views
-from kilang.sources.tables import read_table
+from kilang.sources.tables import read_table, stored
 
 HORIZON_MONTHS = 3
 SEASON_MIN_MONTHS = 24
@@ -287,12 +287,15 @@ def vehicle_return_model(sales_clean: DataFrame, after_sales_clean: DataFrame) -
 
     Trains on the cut-off two years before the end of the data, measures the area under the
     ROC curve on the cut-off one year before the end (held out, later in time), then scores
-    every vehicle at the end of the data. Returns the scores and the held-out AUC.
+    every vehicle at the end of the data. Returns the scores and the held-out AUC. Fitting and
+    scoring read their rows many times, so the clean views and the features are written once.
     """
+    sales_clean = stored(sales_clean.select("vin", "invoice_date", "price_amount", "model"), "sold")
+    after_sales_clean = stored(after_sales_clean.select("vin", "service_date"), "serviced")
     last = F.max("service_date")
     end, test_cut, train_cut = after_sales_clean.agg(last, F.add_months(last, -12), F.add_months(last, -24)).first()
-    train = return_features(sales_clean, after_sales_clean, train_cut)
-    test = return_features(sales_clean, after_sales_clean, test_cut)
+    train = stored(return_features(sales_clean, after_sales_clean, train_cut), "return-training")
+    test = stored(return_features(sales_clean, after_sales_clean, test_cut), "return-test")
     model = return_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     latest = return_features(sales_clean, after_sales_clean, end)
