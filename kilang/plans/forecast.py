@@ -137,15 +137,17 @@ def yearly_counts(after_sales_clean: DataFrame) -> tuple[DataFrame, int]:
     """Services per vehicle and complete calendar year, and the last complete year.
 
     A year the data stops inside (it ends before December) would look like a quiet year,
-    so it is left out of both features and labels.
+    so it is left out of both features and labels. Training reads the counts many times, so they
+    are written once.
     """
     rows = after_sales_clean.filter(F.col("vin").isNotNull() & F.col("service_date").isNotNull())
+    rows = stored(rows.groupBy("vin", "service_date").agg(F.count(F.lit(1)).alias("n")), "service-days")
     end = rows.agg(F.max("service_date")).first()[0]
     last_full = end.year if end.month == 12 and end.day == 31 else end.year - 1
     counts = rows.filter(F.year("service_date") <= last_full).groupBy("vin", F.year("service_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n")
+        F.sum("n").alias("n")
     )
-    return counts, last_full
+    return stored(counts, "yearly-services"), last_full
 
 
 def priority_features(counts: DataFrame, years: DataFrame) -> DataFrame:
@@ -174,12 +176,12 @@ def _priority_training(counts: DataFrame, last_year: int) -> tuple[DataFrame, Da
     spans = first_years.filter(F.col("first") <= last_year).select(
         "vin", F.explode(F.sequence("first", F.lit(last_year))).alias("year")
     )
-    feats = priority_features(counts, spans)
+    feats = stored(priority_features(counts, spans), "priority-features")
     nxt = counts.select("vin", (F.col("year") - 1).alias("year"), F.col("n").alias("next_n"))
     train = feats.filter(F.col("year") < last_year).join(nxt, ["vin", "year"], "left").select(
         *feats.columns, service_priority(F.coalesce(F.col("next_n"), F.lit(0))).alias("label_text")
     )
-    return feats, train
+    return feats, stored(train, "priority-training")
 
 
 def _priority_model(train: DataFrame):
