@@ -21,25 +21,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilang.operators.dedupe import keep_first
-from kilang.sources.tables import ensure_checkpoint_dir, list_dir, remove, table_exists
+from kilang.sources.tables import list_dir, remove, table_exists
 
 BUCKET = "__bucket"
 SOURCE = "__from_batch"
 RANK = "__rank"
-TOUCHED = "__touched"
+HASH = "__hash"
+# What the last merge did to a stored row: 1 for a new winner, -1 for one it displaced, else 0.
+CHANGE = "__change"
 # Buckets of a state table; raise it so one bucket stays a few hundred megabytes.
 DEFAULT_BUCKETS = 16
 
 
-def digits_bucket(text_keys: Sequence[str], exact_keys: Sequence[str], buckets: int) -> Column:
-    """Bucket that agrees for keys equal under case- and accent-insensitive comparison.
+def digits_hash(text_keys: Sequence[str], exact_keys: Sequence[str]) -> Column:
+    """Hash that agrees for keys equal under case- and accent-insensitive comparison.
 
-    Collated strings do not hash by their collation, so the bucket hashes only what folding
+    Collated strings do not hash by their collation, so this hashes only what folding
     cannot change: the digits of the text keys and the exact keys as they are.
     """
     parts = [F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"[^0-9]", "") for c in text_keys]
     parts += [F.col(c) for c in exact_keys]
-    return F.pmod(F.xxhash64(F.lit(0), *parts), F.lit(buckets)).cast("int")
+    return F.xxhash64(F.lit(0), *parts)
 
 
 class BucketVersions:
@@ -75,9 +77,27 @@ class BucketVersions:
 
     def write(self, df: DataFrame, version: int) -> None:
         """Replace the buckets that ``df`` has rows of (column ``__bucket``) by its rows."""
-        df.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy(BUCKET).parquet(f"{self.root}/v={version}")
+        self.prepare(df, version)
+        self.publish(version)
+
+    def prepare(self, df: DataFrame, version: int) -> DataFrame:
+        """Write a version that doesn't count yet, and read its rows back.
+
+        The tasks that hold the rows write them. Moving each bucket to one task first would leave
+        a large table to as many tasks as it has buckets.
+        """
+        path = f"{self.root}/v={version}"
+        df.select(*self.schema.fieldNames(), BUCKET).write.mode("overwrite").options(
+            **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        ).partitionBy(BUCKET).parquet(path)
+        if not list_dir(self.spark, path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
+
+    def publish(self, version: int) -> None:
+        """Let a prepared version count from now on."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}/_SUCCESS")
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
         self.written.add(version)
         self._clear()
 
@@ -94,7 +114,7 @@ class BucketVersions:
 
 
 class KeyedState:
-    """Current winner per key, stored in hash buckets of the key.
+    """Current winner per key, stored in ``buckets`` by ``hashed``, which equal keys have in common.
 
     ``keyed`` adds the columns that ``keys`` needs besides the stored ones. It gets the rows and those
     among which their keys are compared.
@@ -107,64 +127,65 @@ class KeyedState:
         schema: T.StructType,
         keys: Callable[[], list[Column]],
         order: Callable[[], list[Column]],
-        bucket: Callable[[], Column],
+        hashed: Callable[[], Column],
+        buckets: int = DEFAULT_BUCKETS,
         keyed: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, among: rows,
     ):
         self.spark = spark
-        self.table = BucketVersions(spark, root, schema)
+        self.table = BucketVersions(spark, root, T.StructType([*schema.fields, T.StructField(CHANGE, T.IntegerType())]))
         self.schema = schema
         self.keys = keys
         self.order = order
-        self.bucket = bucket
+        self.hashed = hashed
+        self.buckets = buckets
         self.keyed = keyed
 
     def current(self) -> DataFrame:
-        return self.table.read()
+        return self._winners(self.table.read())
+
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        return stored.filter(F.coalesce(CHANGE, F.lit(0)) >= 0).select(*self.schema.fieldNames())
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(HASH, self.hashed()).withColumn(BUCKET, F.pmod(HASH, F.lit(self.buckets)).cast("int"))
 
     def merge(self, batch: DataFrame) -> "MergePlan":
-        """Plan the merge of ``batch``: old and new winners of the keys it touches.
+        """Prepare the merge of ``batch``: the winners it displaces and those it brings.
 
         The batch is first reduced to its best row per key (a partial window limit keeps a
         hot key from reaching one task whole). Stored winners of the touched buckets and the
-        reduced batch then meet in one window: each key has at most two rows, the first one
-        wins, and a key counts as touched when one of its rows came from the batch. That
-        single result is checkpointed, and the merged table, the displaced winners (``old``)
-        and the new winners of touched keys (``new``) are all filters of it. Nothing is
-        written until ``commit()``, so a caller can publish what depends on the winners (a
-        report delta) before the state moves on.
+        reduced batch then meet in one window: each key has at most two rows and the first one
+        wins, the stored one if they are equal. The result is written once, as the next version
+        of those buckets, with the displaced winners marked. ``old`` and ``new`` are filters of it.
+        The version counts only after ``commit()``, so a caller can publish what depends on the
+        winners (a report delta) before the state moves on. The next merge replaces it otherwise.
         """
-        ensure_checkpoint_dir(self.spark)
-        batch = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
+        batch = self._placed(batch.select(*self.schema.fieldNames()))
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not touched:
             empty = self.spark.createDataFrame([], self.schema)
             return MergePlan(empty, empty, lambda: None)
-        columns = batch.columns
-        best = keep_first(self.keyed(batch, batch), self.keys(), self.order()).select(*columns, F.lit(1).alias(SOURCE))
-        before = self.table.read(touched).withColumn(BUCKET, self.bucket())
-        among = before.unionByName(batch)
-        by_key = Window.partitionBy(*self.keys())
-        ranked = Window.partitionBy(*self.keys()).orderBy(*self.order())
-        tagged = (
-            self.keyed(before.withColumn(SOURCE, F.lit(0)).unionByName(best), among)
+        before = self._placed(self._winners(self.table.read(touched)))
+        rows = before.withColumn(SOURCE, F.lit(0)).unionByName(batch.withColumn(SOURCE, F.lit(1)))
+        keyed = self.keyed(rows, rows)
+        # Sorted by a number first, few rows are compared by their texts.
+        keys = [F.col(HASH), *self.keys()]
+        best = keep_first(keyed.filter(F.col(SOURCE) == 1), keys, self.order())
+        ranked = Window.partitionBy(*keys).orderBy(*self.order(), SOURCE)
+        merged = (
+            keyed.filter(F.col(SOURCE) == 0).unionByName(best)
             .withColumn(RANK, F.row_number().over(ranked))
-            .withColumn(TOUCHED, F.max(SOURCE).over(by_key) == 1)
-            .select(*columns, SOURCE, RANK, TOUCHED)
-            .checkpoint()
+            .filter((F.col(RANK) == 1) | (F.col(SOURCE) == 0))
+            .withColumn(CHANGE, F.when(F.col(RANK) == 1, F.col(SOURCE)).otherwise(-1))
         )
-        payload = self.schema.fieldNames()
-        merged = tagged.filter(F.col(RANK) == 1).select(*payload, BUCKET)
-        old = tagged.filter((F.col(SOURCE) == 0) & F.col(TOUCHED)).select(*payload)
-        new = tagged.filter((F.col(RANK) == 1) & F.col(TOUCHED)).select(*payload)
-
-        def commit() -> None:
-            self.table.write(merged, max(self.table.versions(), default=-1) + 1)
-
-        return MergePlan(old, new, commit)
+        version = max(self.table.versions(), default=-1) + 1
+        prepared = self.table.prepare(merged, version)
+        old, new = [prepared.filter(F.col(CHANGE) == change).select(*self.schema.fieldNames()) for change in (-1, 1)]
+        return MergePlan(old, new, lambda: self.table.publish(version))
 
 
 class MergePlan:
-    """Old and new winners of the keys a batch touches, and the write that applies it."""
+    """The winners that a batch displaces, those it brings, and the step that makes them count."""
 
     def __init__(self, old: DataFrame, new: DataFrame, commit: Callable[[], None]):
         self.old = old

@@ -27,7 +27,7 @@ from kilang.plans import views
 from kilang.plans.customers import CustomerTable
 from kilang.sources.landing import path_key
 from kilang.sources.tables import SCHEMAS
-from kilang.streaming.state import BUCKET, DEFAULT_BUCKETS, BucketVersions, KeyedState, VersionedTable, digits_bucket
+from kilang.streaming.state import BUCKET, DEFAULT_BUCKETS, BucketVersions, KeyedState, VersionedTable, digits_hash
 
 SUM_TYPE = "decimal(38,0)"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -59,8 +59,12 @@ def run_stream(
 
 @contextmanager
 def persisted(df: DataFrame):
-    """Keep a micro-batch cached while it is read several times, and release it afterwards."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep a micro-batch cached while it is read several times, and release it afterwards.
+
+    Its rows are spread over the cluster first. A batch comes in few files, often of one row group
+    each, and would keep only as many cores busy.
+    """
+    df = df.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df
     finally:
@@ -78,7 +82,8 @@ def ticket_state(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS)
         spark, root, SCHEMAS["after_sales_raw"],
         keys=lambda: [F.col(views.TICKET_KEY)],
         order=lambda: views.ticket_order(),
-        bucket=lambda: digits_bucket(["service_ticket"], [], buckets),
+        hashed=lambda: digits_hash(["service_ticket"], []),
+        buckets=buckets,
         keyed=lambda rows, among: with_folded_key(rows, "service_ticket", views.TICKET_KEY, among),
     )
 
@@ -89,7 +94,8 @@ def sale_state(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -
         spark, root, SCHEMAS["sales_raw"],
         keys=views.sale_key,
         order=lambda: views.sale_order(),
-        bucket=lambda: digits_bucket(["vin", "price"], ["customer_id", "invoice_date"], buckets),
+        hashed=lambda: digits_hash(["vin", "price"], ["customer_id", "invoice_date"]),
+        buckets=buckets,
     )
 
 
@@ -155,12 +161,12 @@ class GroupedTotals:
         touched = [r[0] for r in delta.select(bucket).distinct().collect()]
         if not touched:
             return
-        current = self.table.read(touched).unionByName(delta).groupBy(*names).agg(
+        current = self.table.read(touched).unionByName(delta).groupBy(bucket.alias(BUCKET), *names).agg(
             F.sum("rows").cast("bigint").alias("rows"),
             F.sum("total").cast(SUM_TYPE).alias("total"),
             F.sum("amounts").cast("bigint").alias("amounts"),
         )
-        self.table.write(current.withColumn(BUCKET, bucket), batch_id)
+        self.table.write(current, batch_id)
 
     def read(self) -> DataFrame:
         """Totals per group, spellings of ``folded`` combined ignoring case and accents."""

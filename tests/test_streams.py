@@ -9,6 +9,7 @@ import tempfile
 from kilang.plans import reports, views
 from kilang.sources.tables import SCHEMAS
 from kilang.streaming import streams
+from kilang.streaming.state import BucketVersions
 from tests.compare import assert_same_rows
 
 D = dt.date
@@ -155,3 +156,27 @@ def test_replaced_versions_go_and_untouched_buckets_stay(spark):
         state.merge(spark.createDataFrame(rows, SCHEMAS["after_sales_raw"])).commit()
     assert list(state.table.versions()) == [0, 3, 4]
     assert sorted((r["service_ticket"], r["customer_id"]) for r in state.current().collect()) == [("T1", 4), ("T2", 2)]
+
+
+def test_a_large_bucket_is_written_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="kilang-state-")
+    table = BucketVersions(spark, root, SCHEMAS["customers_raw"])
+    # Made-up customers, all in one bucket.
+    rows = spark.range(4000, numPartitions=4).selectExpr(
+        "id", "'A' AS name", "CAST(NULL AS STRING) AS dob", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at", "0 AS __bucket"
+    )
+    table.write(rows, 0)
+    files = [name for name in os.listdir(os.path.join(root, "v=0", "__bucket=0")) if name.endswith(".parquet")]
+    assert len(files) == 4
+    assert table.read().count() == 4000
+
+
+def test_a_merge_counts_only_once_it_is_committed(spark):
+    state = streams.ticket_state(spark, tempfile.mkdtemp(prefix="kilang-state-"), buckets=2)
+    state.merge(spark.createDataFrame(TICKETS[:2], SCHEMAS["after_sales_raw"])).commit()
+    before = sorted(map(str, state.current().collect()))
+    plan = state.merge(spark.createDataFrame(TICKETS[4:5], SCHEMAS["after_sales_raw"]))
+    assert [r["vin"] for r in plan.old.collect()] == ["V1"] and [r["vin"] for r in plan.new.collect()] == ["V9"]
+    assert sorted(map(str, state.current().collect())) == before
+    plan.commit()
+    assert sorted(r["vin"] for r in state.current().collect()) == ["V1", "V9"]
