@@ -172,8 +172,9 @@ class KeyedState:
         keys = [F.col(HASH), *self.keys()]
         best = keep_first(keyed.filter(F.col(SOURCE) == 1), keys, self.order())
         ranked = Window.partitionBy(*keys).orderBy(*self.order(), SOURCE)
+        # No key has more than two rows now, so they meet by the number alone and no text is hashed.
         merged = (
-            keyed.filter(F.col(SOURCE) == 0).unionByName(best)
+            keyed.filter(F.col(SOURCE) == 0).unionByName(best).repartition(HASH)
             .withColumn(RANK, F.row_number().over(ranked))
             .filter((F.col(RANK) == 1) | (F.col(SOURCE) == 0))
             .withColumn(CHANGE, F.when(F.col(RANK) == 1, F.col(SOURCE)).otherwise(-1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from kilang.plans import reports, views
@@ -180,3 +181,19 @@ def test_a_merge_counts_only_once_it_is_committed(spark):
     assert sorted(map(str, state.current().collect())) == before
     plan.commit()
     assert sorted(r["vin"] for r in state.current().collect()) == ["V1", "V9"]
+
+
+def test_stored_and_new_rows_meet_by_a_number_not_by_their_texts(spark, tmp_path, monkeypatch):
+    state = streams.sale_state(spark, str(tmp_path / "state"))
+    plans, prepare = [], state.table.prepare
+
+    def noted(merged, version):
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return prepare(merged, version)
+
+    monkeypatch.setattr(state.table, "prepare", noted)
+    row = ("V1", 1, "KESTRA", dt.date(2025, 1, 2), "1.000", None)
+    state.merge(spark.createDataFrame([row, row], SCHEMAS["sales_raw"])).commit()
+    last_exchange = next(line for line in plans[0].split("\n") if "Exchange hashpartitioning" in line)
+    assert re.search(r"hashpartitioning\(__hash#\d+L?, ", last_exchange)
+    assert state.current().count() == 1
