@@ -25,7 +25,7 @@ from kilang.operators.aggregate import with_folded_key
 from kilang.plans import ingest as address_ingest
 from kilang.plans import views
 from kilang.plans.customers import CustomerTable
-from kilang.sources.landing import path_key
+from kilang.sources.landing import DEFAULT_PATTERN, path_key
 from kilang.sources.tables import SCHEMAS
 from kilang.streaming.state import BUCKET, DEFAULT_BUCKETS, BucketVersions, KeyedState, VersionedTable, digits_hash
 
@@ -376,7 +376,7 @@ class AddressFileStream:
     """Address files picked up from the landing folder as a stream, each batch fully loaded.
 
     The stream lists new files (the binary-file source, content never selected); each
-    micro-batch hands its file paths to the batch load, which quarantines bad files, appends
+    micro-batch hands its listed files to the batch load, which quarantines bad files, appends
     history, writes a curated snapshot and records the ledger. The ledger makes a replayed
     batch a no-op; the checkpoint makes a restart resume after the last finished batch.
     """
@@ -388,7 +388,7 @@ class AddressFileStream:
         self.root = root.rstrip("/")
 
     def source(self, files_per_batch: int = 1, archive_dir: str | None = None) -> DataFrame:
-        """New landing files as a stream of paths, the file content never read.
+        """New landing files as a stream of listing rows, the file content never read.
 
         With ``archive_dir`` the stream moves files it has processed there. That is off by
         default: the stream would also move files the load rejected, which a later run
@@ -398,16 +398,17 @@ class AddressFileStream:
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("pathGlobFilter", DEFAULT_PATTERN)
         )
         if archive_dir is not None:
             reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-        return reader.load(self.landing_glob).select("path")
+        return reader.load(self.landing_glob).select("path", "length", "modificationTime")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.select(path_key("path").alias("path")).collect()]
-        if paths:
+        files = batch.withColumn("path", path_key("path"))
+        if not files.isEmpty():
             landing = self.landing_glob.split("*", 1)[0].rstrip("/")
-            address_ingest.ingest(self.spark, landing, self.store, only_paths=paths)
+            address_ingest.ingest(self.spark, landing, self.store, listing=files)
 
     def run(self, files_per_batch: int = 1, trigger: dict | None = None, archive_dir: str | None = None) -> None:
         source = self.source(files_per_batch, archive_dir)
