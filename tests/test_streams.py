@@ -195,5 +195,5 @@ def test_stored_and_new_rows_meet_by_a_number_not_by_their_texts(spark, tmp_path
     row = ("V1", 1, "KESTRA", dt.date(2025, 1, 2), "1.000", None)
     state.merge(spark.createDataFrame([row, row], SCHEMAS["sales_raw"])).commit()
     last_exchange = next(line for line in plans[0].split("\n") if "Exchange hashpartitioning" in line)
-    assert re.search(r"hashpartitioning\(__hash#\d+L?, ", last_exchange)
+    assert re.search(r"hashpartitioning\(__hash#\d+L?, \d+\)", last_exchange)
     assert state.current().count() == 1
