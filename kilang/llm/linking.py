@@ -1,10 +1,11 @@
 """Groups of similar sets: from candidate buckets to connected components.
 
 Sets that fall into one bucket may be similar. A bucket can hold a large share of all sets, so its
-pairs are never listed. Round after round, each set of a large bucket is compared with the one before
-it, in a new order each time, which ties large groups together with few comparisons. Only buckets with
-sets still in different components are looked at again. What is left is compared whole: small buckets
-pair by pair, large ones in blocks of sets, where a matrix product counts what all pairs have in common.
+pairs are never listed. Round after round, a large bucket is dealt into parts, new ones each time, and each
+set is compared with one set of its part, the hub. That ties large groups together with few comparisons and
+short ways between their sets. Only buckets with sets not yet known to be connected are looked at again. What
+is left is compared whole: small buckets pair by pair, large ones in blocks of sets, where a matrix product
+counts what all pairs have in common.
 A bucket's largest component isn't compared with itself. No link between components is lost.
 """
 
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilang.operators.graph import components
+from kilang.operators.graph import components, contracted
 from kilang.sources.tables import WorkTables
 
 RANGES = 64
-PART_ROWS = 50_000
+PART_ROWS = 500
 # Buckets of more sets are compared in blocks of up to ``TILE``.
 LARGE = 32
 TILE = 200
@@ -51,12 +52,14 @@ def _in_common(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=np.int64)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """The pairs (doc, doc2) whose sets have ``percent`` of their union in common.
 
     First a suffix filter: two sets share at most the smaller count of each key range. Then the
-    whole sets are compared.
+    whole sets are compared. ``pairs`` should be a stored table: a few pairs then move a few sets.
     """
+    ends = pairs.select(F.explode(F.array("doc", "doc2")).alias("doc"))
+    sets = work.store(sets.join(ends, "doc", "left_semi"), "compared")
     for column, common in (("spread", _most_in_common), ("keys", _in_common)):
         own = sets.select("doc", "n", column)
         other = own.withColumnsRenamed({"doc": "doc2", "n": "n2", column: "other"})
@@ -71,12 +74,12 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc", "doc2").alias("doc"), F.greatest("doc", "doc2").alias("doc2")).distinct()
 
 
-def _neighbours(rows: DataFrame, turn: int, reach: Column) -> DataFrame:
-    """Each set with the one before it in its bucket; large buckets are cut, each time elsewhere."""
+def _with_hubs(rows: DataFrame, turn: int, reach: Column) -> DataFrame:
+    """Each set with the first one of its part of the bucket; buckets are dealt into new parts each time."""
     mixed = F.xxhash64(F.lit(turn), "doc")
-    line = Window.partitionBy("key", F.pmod(mixed, F.ceil(F.col("held") / PART_ROWS))).orderBy(mixed, "doc")
-    before = {f"{name}2": F.lag(name).over(line) for name in ("doc", "n", "place", "component")}
-    return _ordered(rows.withColumns(before).filter(F.col("component") != F.col("component2")).filter(reach))
+    part = Window.partitionBy("key", F.pmod(mixed, F.ceil(F.col("held") / PART_ROWS))).orderBy(mixed, "doc")
+    hub = {f"{name}2": F.first(name).over(part) for name in ("doc", "n", "place", "component")}
+    return _ordered(rows.withColumns(hub).filter(F.col("component") != F.col("component2")).filter(reach))
 
 
 def _all_pairs(rows: DataFrame, reach: Column) -> DataFrame:
@@ -188,14 +191,17 @@ def similar_groups(rows: DataFrame, sets: DataFrame, percent: int, reach: Column
     rows = work.store(_open(rows, None), "open")
     turn = 0
     while not (large := rows.filter(F.col("held") > TILE)).isEmpty():
-        pairs = _neighbours(large, turn, reach).join(tried, ["doc", "doc2"], "left_anti")
+        pairs = _with_hubs(large, turn, reach).join(tried, ["doc", "doc2"], "left_anti")
         pairs = work.store(pairs, f"pairs-{turn}")
-        found = work.store(_links(pairs, sets, percent), f"links-{turn}")
-        links, tried = links.union(found), tried.union(pairs)
-        rows = work.store(_open(rows, components(links, "doc", "doc2")), "open")
+        found = work.store(_links(pairs, sets, percent, work), f"links-{turn}")
+        tried = tried.union(pairs)
+        # One step a round: sets with one label are connected, though not all connected ones have one yet.
+        links = work.store(contracted(links.union(found), "doc", "doc2"), "contracted")
+        labels = links.groupBy(F.col("doc").alias("node")).agg(F.min("doc2").alias("component"))
+        rows = work.store(_open(rows, labels), "open")
         if 4 * found.count() <= pairs.count():  # what is left seldom links
             break
         turn += 1
     pairs = _all_pairs(rows.filter(F.col("held") <= LARGE), reach).join(tried, ["doc", "doc2"], "left_anti")
-    links = links.union(_links(pairs, sets, percent))
+    links = links.union(_links(work.store(pairs, "pairs"), sets, percent, work))
     return components(links.union(_links_in_blocks(rows.filter(F.col("held") > LARGE), sets, percent)), "doc", "doc2")

@@ -9,17 +9,26 @@ from kilang.sources.tables import WorkTables, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to the smallest of its neighbours and itself."""
+    """Link every node's larger neighbours to the smallest of its neighbours and itself; links may repeat."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them; edges run from large to small."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+    moved = F.when(F.col("v") != F.col("m"), F.col("v")).otherwise(F.col("u"))
+    return edges.join(least, "u").select(moved.alias("u"), F.col("m").alias("v")).distinct()
+
+
+def contracted(links: DataFrame, a: str, b: str) -> DataFrame:
+    """One large-star and one small-star step: links from larger nodes ``a`` to smaller ones ``b``, in fewer hops.
+
+    They connect the same nodes as the given ones, which may point either way; self-links are dropped.
+    """
+    links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    return _small_star(_large_star(links)).withColumnsRenamed({"u": a, "v": b})
 
 
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -33,10 +42,9 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     with WorkTables(edges.sparkSession, "components") as work:
         given = work.store(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct(), "given")
-        links = given.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-        before = None
+        links, before = given.withColumnsRenamed({"a": "u", "b": "v"}), None
         while True:
-            links = work.store(_small_star(_large_star(links)), "stars")
+            links = work.store(contracted(links, "u", "v"), "stars")
             now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
             if now == before:
                 break

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kilang.llm import boilerplate, linking, minhash, mixing, near_duplicates, phrases, quality, spelling, surrogates
 from kilang.llm.common import words
+from kilang.sources.tables import WorkTables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, size int"  # size: an extra column
@@ -137,6 +138,17 @@ def test_large_groups_are_linked_in_rounds(spark, copies, monkeypatch):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got} == groups_by_hand(copies, 5, 75)
 
 
+def test_few_pairs_move_few_sets(spark):
+    keys = np.arange(40, dtype=np.uint64)
+    rows = [(doc, 40, bytearray(keys.tobytes()), bytearray(linking.spread(keys))) for doc in range(30)]
+    sets = spark.createDataFrame(rows, "doc bigint, n bigint, keys binary, spread binary")
+    pairs = spark.createDataFrame([(3, 7), (7, 9)], "doc bigint, doc2 bigint")
+    with WorkTables(spark, "test-links") as work:
+        assert {tuple(row) for row in linking._links(pairs, sets, 75, work).collect()} == {(3, 7), (7, 9)}
+        moved = spark.read.parquet(work.paths["compared"])
+        assert {row["doc"] for row in moved.collect()} == {3, 7, 9}
+
+
 def test_minhash_groups_match_brute_force(spark, copies):
     got = minhash.minhash_groups(spark.createDataFrame(copies, SCHEMA)).collect()
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got} == groups_by_hand(copies, 2, 80)
