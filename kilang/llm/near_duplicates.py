@@ -235,9 +235,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Repeated rows of that document stay one row. Rows without doc_id all stay.
     """
-    groups = duplicate_groups(docs)
-    lost = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("held")).filter("held > 1 AND doc_id IS NOT NULL")
-    left = docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
-    once = left.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return once.union(left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    seen = duplicate_groups(docs).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("_held"), F.max(F.col("doc_id") != F.col("component_id")).alias("_lost")
+    )
+    # Stored, so that the planner knows how few these are and leaves the texts where they lie.
+    marked = stored(seen.filter("_lost OR _held > 1"), "marked")
+    once = docs.join(marked, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(marked.filter("NOT _lost"), "doc_id", "left_semi").select(*docs.columns)
+    return once.union(repeated.dropDuplicates(["doc_id"]))
